@@ -313,3 +313,23 @@ def incremental_filter_job(spark, folder: str,
     staged = stg_claims_job(spark, folder)
     target = staged.where(F.col("loaded_at") < F.lit(target_before))
     return incremental_filter(staged, target)
+
+
+def compact_files_job(spark, folder: str, lake: Lake | None = None, max_files: int = 8) -> DataFrame:
+    """Store the raw claims, then rewrite them into at most ``max_files`` files."""
+    from strata.operators.maintenance import compact
+
+    lake = lake or Lake.scoped(spark, "compact")
+    lake.publish("raw_claims", read_table(spark, folder, "raw_claims"))
+    compact(lake, "raw_claims", max_files)
+    return lake.read("raw_claims")
+
+
+def cluster_rewrite_job(spark, folder: str, lake: Lake | None = None, files: int = 8) -> DataFrame:
+    """Rewrite the staged claims clustered by policy and claim date."""
+    from strata.operators.maintenance import cluster_rewrite
+
+    lake = lake or Lake.scoped(spark, "cluster")
+    lake.publish("stg_claims", cluster_rewrite(stg_claims_job(spark, folder),
+                                               ["policy_id", "claim_date"], files))
+    return lake.read("stg_claims")
