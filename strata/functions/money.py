@@ -63,6 +63,25 @@ def exact_mean(c: Column | str) -> Column:
     return F.try_divide(F.sum(c), F.count(c)).cast("double")
 
 
+def decimal_sum(c: Column | str, scale: int = 10) -> Column:
+    """Exact sum of doubles taken at their shortest decimal form, as a decimal."""
+    return F.sum(_col(c).cast(f"decimal(28,{scale})"))
+
+
+def rounded_sum(c: Column | str, places: int = 2) -> Column:
+    """Sum rounded half away from zero, computed exactly in decimals; a double."""
+    return F.round(decimal_sum(c), places).cast("double")
+
+
+def rounded_mean(c: Column | str, places: int = 2) -> Column:
+    """Mean of the non-NULL values rounded half away from zero, computed exactly; a double.
+
+    A double sum can land just below a half (43.394999... for 43.395), so the
+    mean is taken on decimals before rounding.
+    """
+    return F.round(F.try_divide(decimal_sum(c), F.count(_col(c))), places).cast("double")
+
+
 def cents_to_dollars(c: Column | str, scale: int = 2) -> Column:
     """Integer cents to dollars rounded to ``scale`` places, as a decimal."""
     c = _col(c)
