@@ -13,8 +13,23 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A written, not yet current, version of a table."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 def _new_version_id() -> str:
@@ -68,14 +83,30 @@ class Lake:
         ``max_files`` bounds the number of data files by coalescing the final
         stage (no extra shuffle). Returns the new version's folder.
         """
+        staged = self.stage(table, df, partition_by, max_files)
+        self.switch(table, staged)
+        return staged.path
+
+    def stage(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
+              max_files: int | None = None) -> Staged:
+        """Write ``df`` as a new version of ``table`` without switching readers to it.
+
+        The staged files can be read and checked with :meth:`Staged.read`
+        before :meth:`switch` makes them current; an unswitched version is
+        never read by anyone else.
+        """
         path = self.location(table, _new_version_id())
         out = df.coalesce(max_files) if max_files else df
         writer = out.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._point(table, path, df, partition_by)
-        return path
+        return Staged(self.spark, path, df.schema, tuple(partition_by))
+
+    def switch(self, table: str, staged: Staged) -> None:
+        """Make a staged version the current version of ``table``."""
+        like = self.spark.createDataFrame([], staged.schema)
+        self._point(table, staged.path, like, staged.partition_by)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to the current version of ``table`` (created if missing)."""

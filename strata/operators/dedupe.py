@@ -33,11 +33,23 @@ def descending(df: DataFrame, name: str) -> list[Column]:
         key = -F.unix_micros(c)
     elif isinstance(dtype, T.TimestampNTZType):
         key = -F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+    elif isinstance(dtype, T.StringType):
+        key = _reversed_text(c)
     else:
         raise TypeError(f"no descending key for {name} of type {dtype.simpleString()}")
     return [c.isNull(), key]
 
 
+def _reversed_text(c: Column) -> Column:
+    """A string that sorts in the reverse order of ``c``.
+
+    Spark orders text by its UTF-8 bytes. Each byte is complemented (255 - b),
+    written as two hex digits, and a terminator that sorts after every hex digit
+    is appended, so a longer text sorts before its own prefix.
+    """
+    return F.concat(F.translate(F.hex(c), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
     """Keep, per key, the row that sorts first by ``order``, then by every column.
 
@@ -59,15 +71,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest: str,
     """Keep, per key, the row with the greatest ``newest``; ties go to the smallest row.
 
     ``tie_break`` names the columns compared (ascending, NULLs first) before the
-    full-row comparison. A NULL ``newest`` loses to any value. Text columns
-    cannot be negated, so for them the greatest value is found first and the
-    tie break runs among the rows that carry it.
+    full-row comparison. A NULL ``newest`` loses to any value.
     """
     ties = [F.col(c) for c in (tie_break or [])]
-    if not isinstance(df.schema[newest].dataType, T.StringType):
-        return first_per_key(df, keys, [*descending(df, newest), *ties])
-    top = df.groupBy(*keys).agg(F.max(newest).alias("_top"))
-    top = top.withColumnsRenamed({k: f"_k_{k}" for k in keys})
-    joined = df.join(top, [df[k].eqNullSafe(top[f"_k_{k}"]) for k in keys], "inner")
-    candidates = joined.where(F.col(newest).eqNullSafe(F.col("_top"))).select(*df.columns)
-    return first_per_key(candidates, keys, ties)
+    return first_per_key(df, keys, [*descending(df, newest), *ties])

@@ -121,17 +121,16 @@ def fold_column_merges(target: DataFrame, batches: DataFrame, keys: Sequence[str
     Each batch holds at most one row per key. The result equals merging the
     batches one after another: a key's ``update`` columns come from its last
     batch, and a new key's other columns from the batch that inserted it (its
-    first). Both picks are aggregates, so a key present in every batch is
-    combined on the map side.
+    first). Both picks come from one aggregate (``min`` and ``max`` of the
+    batch-ordered row), so a key present in every batch is combined on the map
+    side and the batches are shuffled once.
     """
     cols = batches.columns
-    last = first_per_key(batches, keys, descending(batches, batch_col))
-    first = first_per_key(batches, keys, [F.col(batch_col)])
-    l = last.alias("l")
-    f = first.alias("f")
-    per_key = l.join(f, _join_cond(l, f, keys), "inner").select(
-        *[F.col(f"l.{c}").alias(c) if c in update or c in keys else F.col(f"f.{c}").alias(c)
-          for c in cols])
+    packed = F.struct(F.col(batch_col).alias("_b"), *[F.col(c).alias(c) for c in cols])
+    ends = batches.groupBy(*keys).agg(F.min(packed).alias("_first"), F.max(packed).alias("_last"))
+    per_key = ends.select(*[
+        F.col("_last")[c].alias(c) if c in update or c in keys else F.col("_first")[c].alias(c)
+        for c in cols])
     return merge_columns(target, per_key, keys, update, insert)
 
 

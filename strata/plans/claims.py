@@ -107,13 +107,18 @@ def run_claims_job(spark: SparkSession, landed: str, lake: Lake, params: RunPara
     """Run the claims job end to end and return its metrics and gate verdict.
 
     Writes ``claims_quarantine`` (always, also when empty), then, if the gate
-    passes, ``claims_processed``; every step is recorded in ``run_events``.
+    passes, stages ``claims_processed``, runs the checker suite on the staged
+    files and switches readers to them. Every step is recorded in
+    ``run_events``.
     """
     tracker = RunTracker(lake, "claims_job", run_id)
     tracker.start()
     try:
+        # Parse the landed CSV once into a Parquet bronze version; every later
+        # pass reads only the columns it needs from it.
         read_obs = Observation("claims_read")
-        raw = scan_claims_csv(spark, landed, observation=read_obs)
+        lake.publish("claims_landed", scan_claims_csv(spark, landed, observation=read_obs))
+        raw = lake.read("claims_landed")
         tagged = tag_with_orphans(raw, params.as_of, policies)
         counts_obs = Observation("claims_counts")
         observed = tagged.observe(
@@ -132,10 +137,12 @@ def run_claims_job(spark: SparkSession, landed: str, lake: Lake, params: RunPara
                                                   "quarantine_count", "output_count")})
         gates.enforce_gate(gate)
         processed = claims_transform(clean_rows(tagged), params.run_ts)
-        report = claims_checker(processed, raw, policies, params.as_of).results()
+        staged = lake.stage("claims_processed", processed, partition_by=partition_by)
+        report = claims_checker(staged.read(), raw, policies, params.as_of).results()
         tracker.add_quality_results([r.asDict() for r in report.collect()])
-        lake.publish("claims_processed", processed, partition_by=partition_by)
-        tracker.complete({"output_count": m["output_count"]})
+        lake.switch("claims_processed", staged)
+        tracker.complete({"rows_read": read_obs.get["rows_read"],
+                          "output_count": m["output_count"]})
         return {"metrics": m, "gate": gate.asDict(), "run_id": tracker.run_id}
     except Exception as exc:
         tracker.fail(f"{type(exc).__name__}: {exc}")

@@ -37,22 +37,27 @@ class RunTracker:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.run_id = run_id or f"{job_name}_{now:%Y%m%d_%H%M%S_%f}"
 
-    def _emit(self, status: str, metrics: Mapping[str, int] | None = None,
-              quality: Sequence[Mapping] | None = None, error: str | None = None) -> None:
+    def _row(self, status: str, metrics: Mapping[str, int] | None = None,
+             quality: Sequence[Mapping] | None = None, error: str | None = None) -> tuple:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = (
+        return (
             time.time_ns(), self.run_id, self.job_name, status, now,
             [(k, int(v)) for k, v in metrics.items()] if metrics else None,
             [(q["check_name"], q["passed"], q.get("details"), q.get("rows_checked"),
               q.get("rows_failed")) for q in quality] if quality else None,
             error,
         )
-        event = self.lake.spark.createDataFrame([row], RUN_EVENTS_SCHEMA)
-        self.lake.append(self.table, event)
+
+    def _write(self, rows: list[tuple]) -> None:
+        self.lake.append(self.table, self.lake.spark.createDataFrame(rows, RUN_EVENTS_SCHEMA))
+
+    def _emit(self, status: str, metrics: Mapping[str, int] | None = None,
+              quality: Sequence[Mapping] | None = None, error: str | None = None) -> None:
+        self._write([self._row(status, metrics, quality, error)])
 
     def start(self) -> None:
-        self._emit("initialized")
-        self._emit("running")
+        """Record the run as initialized and running, in one append."""
+        self._write([self._row("initialized"), self._row("running")])
 
     def update_metrics(self, metrics: Mapping[str, int]) -> None:
         self._emit("running", metrics=metrics)
