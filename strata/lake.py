@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,20 @@ class Lake:
         writer.save(path)
         return Staged(self.spark, path, df.schema, tuple(partition_by))
 
+    def publish_all(self, tables: Mapping[str, DataFrame], parallelism: int = 4) -> None:
+        """Publish independent tables: write them concurrently, then switch each.
+
+        Spark runs jobs submitted from several threads at the same time, so
+        small or skewed writes overlap instead of queueing; the catalog switches
+        happen one after another once every write has succeeded, so a failed
+        write switches nothing.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in tables.items()}
+            staged = {name: f.result() for name, f in futures.items()}
+        for name, version in staged.items():
+            self.switch(name, version)
+
     def switch(self, table: str, staged: Staged) -> None:
         """Make a staged version the current version of ``table``."""
         like = self.spark.createDataFrame([], staged.schema)

@@ -1,16 +1,17 @@
 """The claims job: validate and quarantine landed claims, transform, gate, publish.
 
-The job reads each input once per output it writes and never pulls data rows
-to the driver: run metrics are observed while the quarantine is written, the
-gate decides on those numbers, and only then are the processed claims built,
-checked and published as a new table version. A failed gate publishes nothing.
+The landed CSV is parsed once into a Parquet bronze version; later passes read
+only the columns they need from it, and no data rows reach the driver. Run
+counts come from the written tables, the gate decides on them, and only then
+are the processed claims staged, checked on the staged files and switched in
+as the new table version. A failed gate publishes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import month_start
@@ -116,21 +117,15 @@ def run_claims_job(spark: SparkSession, landed: str, lake: Lake, params: RunPara
     try:
         # Parse the landed CSV once into a Parquet bronze version; every later
         # pass reads only the columns it needs from it.
-        read_obs = Observation("claims_read")
-        lake.publish("claims_landed", scan_claims_csv(spark, landed, observation=read_obs))
+        lake.publish("claims_landed", scan_claims_csv(spark, landed))
         raw = lake.read("claims_landed")
         tagged = tag_with_orphans(raw, params.as_of, policies)
-        counts_obs = Observation("claims_counts")
-        observed = tagged.observe(
-            counts_obs,
-            F.count(F.lit(1)).alias("input_count"),
-            F.count_if(F.col("quarantine_reason").isNotNull()).alias("quarantine_count"),
-        )
-        lake.publish("claims_quarantine", quarantine_rows(observed, params.run_ts))
-        counts = counts_obs.get
+        lake.publish("claims_quarantine", quarantine_rows(tagged, params.run_ts))
+        # Counts come from the written tables, not from accumulators, so retried
+        # tasks or stages after an executor loss cannot count a row twice.
+        counts = (raw.count(), lake.read("claims_quarantine").count())
         metrics = spark.createDataFrame(
-            [(counts["input_count"], counts["quarantine_count"])],
-            "input_count bigint, quarantine_count bigint").transform(metrics_from_counts)
+            [counts], "input_count bigint, quarantine_count bigint").transform(metrics_from_counts)
         m = metrics.first().asDict()
         gate = gates.quality_gate(metrics).first()
         tracker.update_metrics({k: m[k] for k in ("input_count", "clean_count",
@@ -141,8 +136,7 @@ def run_claims_job(spark: SparkSession, landed: str, lake: Lake, params: RunPara
         report = claims_checker(staged.read(), raw, policies, params.as_of).results()
         tracker.add_quality_results([r.asDict() for r in report.collect()])
         lake.switch("claims_processed", staged)
-        tracker.complete({"rows_read": read_obs.get["rows_read"],
-                          "output_count": m["output_count"]})
+        tracker.complete({"rows_read": m["input_count"], "output_count": m["output_count"]})
         return {"metrics": m, "gate": gate.asDict(), "run_id": tracker.run_id}
     except Exception as exc:
         tracker.fail(f"{type(exc).__name__}: {exc}")

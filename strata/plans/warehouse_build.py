@@ -89,17 +89,18 @@ def build_warehouse(spark: SparkSession, folder: str, lake: Lake, params: RunPar
         view.createOrReplaceTempView(f"{lake.database}_{name}")
     snapshot_policies(lake, read_table(spark, folder, "policy_feed"))
 
-    lake.publish("fct_claims", W.fct_claims(W.int_claims_enriched(claims, policies, customers)))
-    lake.publish("dim_policies", W.dim_policies(policies, claims))
-    lake.publish("dim_customers", W.dim_customers(customers, policies, claims))
-
     tests = W.warehouse_data_tests(claims, policies)
     failures = [spark.createDataFrame([(name,)], "test_name string").crossJoin(
         df.agg(F.count(F.lit(1)).alias("failures"))) for name, df in tests.items()]
     report = failures[0]
     for f in failures[1:]:
         report = report.unionByName(f)
-    lake.publish("data_test_results", report)
+    lake.publish_all({
+        "fct_claims": W.fct_claims(W.int_claims_enriched(claims, policies, customers)),
+        "dim_policies": W.dim_policies(policies, claims),
+        "dim_customers": W.dim_customers(customers, policies, claims),
+        "data_test_results": report,
+    })
 
     checks = fact_post_checks(lake.read("fct_claims"))
     lake.publish("post_checks", checks)
