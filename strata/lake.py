@@ -10,8 +10,10 @@ current. Appends add files to the current version.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from urllib.parse import unquote
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -33,6 +35,16 @@ class Staged:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+_SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
+
+
+def _partition_spec(path: str) -> str:
+    """``a=1/b=x`` as ``PARTITION (`a` = '1', `b` = 'x')``."""
+    parts = [p.split("=", 1) for p in path.split("/")]
+    inner = ", ".join(f"`{k}` = '{unquote(v)}'" for k, v in parts)
+    return f"PARTITION ({inner})"
+
+
 def _new_version_id() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -123,8 +135,48 @@ class Lake:
         like = self.spark.createDataFrame([], staged.schema)
         self._point(table, staged.path, like, staged.partition_by)
 
+    def partitions(self, table: str) -> list[str]:
+        """The table's partitions as ``col=value`` paths (empty when unpartitioned)."""
+        columns = self.spark.catalog.listColumns(f"{self.database}.{table}")
+        if not any(c.isPartition for c in columns):
+            return []
+        return [r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()]
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str,
+                           touched: Sequence[str]) -> str:
+        """Rewrite only the ``touched`` partitions of ``table``, leaving the others in place.
+
+        ``rows`` must hold the complete new content of the touched partitions of
+        the text partition ``column``. It is written to a fresh folder; then each
+        touched partition is repointed there (or added, or dropped when it has no
+        rows left). Every switch is one catalog change, so a partition is never
+        half written; untouched partitions are neither read nor rewritten.
+        Returns the new folder.
+        """
+        bad = [v for v in touched if not _SAFE_VALUE.match(v)]
+        if bad:
+            raise ValueError(f"partition values must be plain text, got {bad[:3]}")
+        path = self.location(table, _new_version_id())
+        rows.write.mode("errorifexists").partitionBy(column).parquet(path)
+        written = {r[0] for r in rows.select(column).distinct().collect()}
+        present = {p.split("=", 1)[1] for p in self.partitions(table)}
+        q = self.qualified(table)
+        for value in touched:
+            spec = f"PARTITION (`{column}` = '{value}')"
+            if value in written and value in present:
+                self.spark.sql(f"ALTER TABLE {q} {spec} SET LOCATION '{path}/{column}={value}'")
+            elif value in written:
+                self.spark.sql(f"ALTER TABLE {q} ADD {spec} LOCATION '{path}/{column}={value}'")
+            elif value in present:
+                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS {spec}")
+        self.spark.sql(f"REFRESH TABLE {q}")
+        return path
+
     def append(self, table: str, df: DataFrame) -> None:
-        """Add ``df``'s rows to the current version of ``table`` (created if missing)."""
+        """Add ``df``'s rows to the current version of an unpartitioned ``table``.
+
+        The table is created if missing.
+        """
         if not self.exists(table):
             self.publish(table, df)
             return
@@ -142,8 +194,13 @@ class Lake:
             same_schema = [(f.name, f.dataType) for f in self.read(table).schema] == [
                 (f.name, f.dataType) for f in self._table_order(df, partition_by).schema]
             if same_schema:
+                stale = self.partitions(table) if partition_by else []
                 self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
                 if partition_by:
+                    # Partition entries keep their own folders; replace them all.
+                    if stale:
+                        specs = ", ".join(_partition_spec(p) for p in stale)
+                        self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS {specs}")
                     self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
                 self.spark.sql(f"REFRESH TABLE {q}")
                 return

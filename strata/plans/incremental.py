@@ -29,6 +29,8 @@ from strata.plans.warehouse import (
 from strata.sources.files import claim_file_days
 from strata.sources.tables import read_table
 
+# Partition column of the stored fact: claim month as yyyy-MM, "unknown" without a date.
+MONTH_KEY = "claim_month_key"
 FACT_COLUMNS = ("claim_id", "claim_date", "claim_amount", "claim_type", "claim_status",
                 "policy_id", "policy_type", "premium_amount", "customer_id", "customer_name",
                 "state_code", "loaded_at", "claim_month")
@@ -64,6 +66,11 @@ def update_claims_fact(lake: Lake, staged: DataFrame, policies: DataFrame, custo
     those visible to the run (``loaded_at`` before ``visible_before``). Per
     claim id the greatest ``loaded_at`` wins, ties to the smallest row; NULL ids
     never match and are all inserted. Incoming rows replace stored ones.
+
+    The fact is partitioned by claim month, and a run rewrites only the months
+    that receive rows or lose replaced rows; the rest of the table is neither
+    read nor written. The incoming rows are staged once, so they are computed
+    a single time however often the run consults them.
     """
     visible = staged.where(F.col("loaded_at").isNotNull())
     if visible_before is not None:
@@ -72,14 +79,21 @@ def update_claims_fact(lake: Lake, staged: DataFrame, policies: DataFrame, custo
     taken = incremental_filter(visible, current)
     keyed = latest_per_key(taken.where(F.col("claim_id").isNotNull()), ["claim_id"], "loaded_at")
     incoming = keyed.unionByName(taken.where(F.col("claim_id").isNull()))
-    enriched = enrich_for_fact(incoming, policies, customers)
+    enriched = enrich_for_fact(incoming, policies, customers).withColumn(
+        MONTH_KEY, F.coalesce(F.date_format("claim_month", "yyyy-MM"), F.lit("unknown")))
     if current is None:
-        merged = enriched
-    else:
-        ids = incoming.select("claim_id").where(F.col("claim_id").isNotNull())
-        merged = current.join(ids, "claim_id", "left_anti").unionByName(enriched)
-    lake.publish(table, merged.select(*FACT_COLUMNS))
-    return lake.read(table)
+        lake.publish(table, enriched, partition_by=(MONTH_KEY,))
+        return lake.read(table).select(*FACT_COLUMNS)
+    batch = lake.stage(f"{table}_incoming", enriched).read()
+    ids = batch.select("claim_id").where(F.col("claim_id").isNotNull())
+    old_months = current.select("claim_id", MONTH_KEY).join(ids, "claim_id", "left_semi")
+    touched = sorted({r[0] for r in old_months.select(MONTH_KEY).union(
+        batch.select(MONTH_KEY)).distinct().collect()})
+    if touched:
+        kept = current.where(F.col(MONTH_KEY).isin(touched)).join(ids, "claim_id", "left_anti")
+        lake.replace_partitions(table, kept.unionByName(batch.select(*current.columns)),
+                                MONTH_KEY, touched)
+    return lake.read(table).select(*FACT_COLUMNS)
 
 
 RAW_COLUMNS = ("claim_id", "policy_id", "claim_date", "claim_amount", "claim_type",
