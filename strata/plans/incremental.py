@@ -99,6 +99,8 @@ def update_claims_fact(lake: Lake, staged: DataFrame, policies: DataFrame, custo
 RAW_COLUMNS = ("claim_id", "policy_id", "claim_date", "claim_amount", "claim_type",
                "claim_status", "description", "filed_by", "created_at", "loaded_at")
 DAILY_UPDATE = ("claim_status", "claim_amount", "loaded_at")
+# Partition column of the loaded claims: created month as yyyy-MM, "unknown" otherwise.
+CREATED_KEY = "created_month_key"
 
 
 def daily_claims_batches(raw_claims: DataFrame, manifest: DataFrame,
@@ -121,23 +123,59 @@ def load_daily_claims(lake: Lake, raw_claims: DataFrame, manifest: DataFrame,
     """Merge every pending day's claims into the target through a staging table.
 
     Days apply in ascending order: a known claim id updates status, amount and
-    load time; a new id inserts the whole row. The days are folded in one pass
-    that equals applying them one by one. The target must not be empty after
-    the load; staging is emptied afterwards.
+    load time; a new id inserts the whole row. Pending days are those after the
+    last day recorded in ``<target>_days``, so a rerun changes nothing. The days
+    are folded in one pass that equals applying them one by one.
+
+    The target is partitioned by the claims' created month, which an update
+    never changes, so a load rewrites only the months holding its claims. The
+    merged months are checked before any switch: the target must not end up
+    empty. Staging is emptied afterwards.
     """
-    lake.publish(staging, daily_claims_batches(raw_claims, manifest))
+    batches = daily_claims_batches(raw_claims, manifest)
+    ledger = f"{target}_days"
+    if lake.exists(ledger):
+        done = lake.read(ledger).agg(F.max("file_date")).first()[0]
+        if done is not None:
+            batches = batches.where(F.col("file_date") > F.lit(done))
+    lake.publish(staging, batches)
     staged = lake.read(staging)
-    if lake.exists(target):
-        current = lake.read(target)
-    else:
-        current = lake.spark.createDataFrame([], raw_claims.select(*RAW_COLUMNS).schema)
-    merged = fold_column_merges(current, staged, ["claim_id"], "file_date", DAILY_UPDATE,
-                                RAW_COLUMNS)
-    if not merged.take(1):
-        raise GateFailed(f"{target} is empty after the daily load")
-    lake.publish(target, merged)
+    days = staged.select("file_date").distinct()
+    if days.take(1):
+        _merge_days(lake, staged, target, raw_claims.select(*RAW_COLUMNS).schema)
+        lake.append(ledger, days)
     lake.truncate(staging)
-    return lake.read(target)
+    if not lake.exists(target):
+        raise GateFailed(f"{target} is empty after the daily load")
+    return lake.read(target).select(*RAW_COLUMNS)
+
+
+def _created_month(created_at: str = "created_at"):
+    month = F.regexp_extract(F.col(created_at), r"^(\d{4}-\d{2})-\d{2}$", 1)
+    return F.when(month != "", month).otherwise(F.lit("unknown"))
+
+
+def _merge_days(lake: Lake, staged: DataFrame, target: str, schema) -> None:
+    if not lake.exists(target):
+        empty = lake.spark.createDataFrame([], schema)
+        merged = fold_column_merges(empty, staged, ["claim_id"], "file_date", DAILY_UPDATE,
+                                    RAW_COLUMNS).withColumn(CREATED_KEY, _created_month())
+        if not merged.take(1):
+            raise GateFailed(f"{target} would be empty after the daily load")
+        lake.publish(target, merged, partition_by=(CREATED_KEY,))
+        return
+    current = lake.read(target)
+    keys = staged.select("claim_id").distinct()
+    existing = current.select("claim_id", CREATED_KEY).join(keys, "claim_id", "left_semi")
+    touched = sorted({r[0] for r in existing.select(CREATED_KEY).union(
+        staged.select(_created_month().alias(CREATED_KEY))).distinct().collect()})
+    scope = current.where(F.col(CREATED_KEY).isin(touched)).select(*RAW_COLUMNS)
+    merged = fold_column_merges(scope, staged, ["claim_id"], "file_date", DAILY_UPDATE,
+                                RAW_COLUMNS).withColumn(CREATED_KEY, _created_month())
+    others = {p.split("=", 1)[1] for p in lake.partitions(target)} - set(touched)
+    if not others and not merged.take(1):
+        raise GateFailed(f"{target} would be empty after the daily load")
+    lake.replace_partitions(target, merged, CREATED_KEY, touched)
 
 
 # ------------------------------------------------ jobs over a folder of tables

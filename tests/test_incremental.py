@@ -83,3 +83,46 @@ def test_one_full_run_equals_several(spark, scratch):
         update_claims_fact(b, staged, policies, customers, visible_before=cut)
     steps = update_claims_fact(b, staged, policies, customers)
     assert bag(steps.collect()) == bag(full.collect())
+
+
+RAW = ("claim_id string, policy_id string, claim_date string, claim_amount string, claim_type string, "
+       "claim_status string, description string, filed_by string, created_at string, loaded_at string, "
+       "_source_file string")
+MANIFEST = "path string, size_bytes bigint, modified_at timestamp_ntz"
+
+
+def landed(spark):
+    f1, f2, f3 = "/l/dt=2024-01-01/a.csv", "/l/dt=2024-01-02/b.csv", "/l/dt=2024-01-03/c.csv"
+    raw = spark.createDataFrame([
+        ("C1", "P", "2023-05-01", "10.00", "auto", "submitted", "x", "1", "2023-05-01", "2024-01-01 01:00:00", f1),
+        ("C2", "P", "2023-06-01", "20.00", "auto", "submitted", "y", "1", "2023-06-01", "2024-01-01 01:00:00", f1),
+        ("  ", "P", "2023-06-01", "1.00", "auto", "submitted", "z", "1", "2023-06-01", "2024-01-01 01:00:00", f1),
+        ("C1", "P", "2023-05-01", "12.00", "auto", "paid", "new", "2", "2023-05-09", "2024-01-02 01:00:00", f2),
+        ("C3", "P", None, "30.00", "auto", "submitted", None, None, None, "2024-01-02 02:00:00", f2),
+        ("C3", "P", None, "31.00", "auto", "approved", None, None, None, "2024-01-03 02:00:00", f3),
+    ], RAW)
+    manifest = spark.createDataFrame([(f1, 5000, dt.datetime(2024, 1, 1)), (f2, 5000, dt.datetime(2024, 1, 2)),
+                                      (f3, 5000, dt.datetime(2024, 1, 3))], MANIFEST)
+    return raw, manifest
+
+
+def test_daily_load_runs_and_partitions(spark, scratch):
+    from strata.lake import Lake
+    from strata.plans.incremental import load_daily_claims
+
+    raw, manifest = landed(spark)
+    one = Lake.scoped(spark, "daily_one", base=scratch)
+    full = load_daily_claims(one, raw, manifest)
+    got = {r.claim_id: (r.claim_amount, r.claim_status, r.description, r.created_at) for r in full.collect()}
+    assert got == {"C1": ("12.00", "paid", "x", "2023-05-01"), "C2": ("20.00", "submitted", "y", "2023-06-01"),
+                   "C3": ("31.00", "approved", None, None)}
+
+    steps = Lake.scoped(spark, "daily_steps", base=scratch)
+    load_daily_claims(steps, raw, manifest.where("path like '%2024-01-01%'"))
+    first = locations(steps, "claims")
+    after = load_daily_claims(steps, raw, manifest)
+    second = locations(steps, "claims")
+    assert bag(after.collect()) == bag(full.collect())
+    assert second["2023-06"] == first["2023-06"] and second["2023-05"] != first["2023-05"]
+    again = load_daily_claims(steps, raw, manifest)
+    assert locations(steps, "claims") == second and bag(again.collect()) == bag(full.collect())
