@@ -26,6 +26,9 @@ from strata.sources.tables import read_table
 SNAPSHOT_COLUMNS = ("policy_id", "customer_id", "policy_type", "premium_amount",
                     "coverage_amount", "start_date", "end_date", "status", "loaded_at")
 TRACKED = ("status", "premium_amount")
+# Partition column of the stored snapshot: the month a version closed, or "open".
+CLOSED_KEY = "closed_month_key"
+OPEN = "open"
 STAGED_UPDATE = ("status", "premium_amount", "loaded_at")
 INSERT_COLUMNS = ("policy_id", "customer_id", "policy_type", "premium_amount", "coverage_amount",
                   "start_date", "end_date", "status", "loaded_at")
@@ -46,6 +49,11 @@ def snapshot_policies(lake: Lake, feed: DataFrame, table: str = "policy_snapshot
 
     Applied batch ids are kept in ``<table>_batches``; a batch already applied
     is skipped, so rerunning changes nothing.
+
+    The table is partitioned by the month a version was closed, with ``open``
+    for current versions. Closed versions never change, so a run reads only
+    the ``open`` partition and rewrites it together with the months in which
+    it closes versions; older history is neither read nor rewritten.
     """
     ledger = f"{table}_batches"
     pending = feed
@@ -54,17 +62,29 @@ def snapshot_policies(lake: Lake, feed: DataFrame, table: str = "policy_snapshot
         high = done.agg(F.max("batch_id")).first()[0]
         if high is not None:
             pending = feed.where(F.col("batch_id") > F.lit(high))
-    current = lake.read(table) if lake.exists(table) else None
     stamps = history.batch_stamps(pending, "batch_id", "loaded_at")
     if not stamps.take(1):
-        return current if current is not None else lake.spark.createDataFrame([], _snapshot_schema(feed))
-    snapshot = history.advance_snapshot(
-        current, pending, key="policy_id", tracked=TRACKED, columns=SNAPSHOT_COLUMNS,
+        if lake.exists(table):
+            return lake.read(table).drop(CLOSED_KEY)
+        return lake.spark.createDataFrame([], _snapshot_schema(feed))
+    current = lake.read(table) if lake.exists(table) else None
+    open_rows = None if current is None else current.where(
+        F.col(CLOSED_KEY) == OPEN).drop(CLOSED_KEY)
+    advanced = history.advance_snapshot(
+        open_rows, pending, key="policy_id", tracked=TRACKED, columns=SNAPSHOT_COLUMNS,
         batch_col="batch_id", updated_col="updated_at", tie_col="change_id",
         loaded_col="loaded_at")
-    lake.publish(table, snapshot)
+    keyed = advanced.withColumn(
+        CLOSED_KEY, F.coalesce(F.date_format("valid_to", "yyyy-MM"), F.lit(OPEN)))
+    if current is None:
+        lake.publish(table, keyed, partition_by=(CLOSED_KEY,))
+    else:
+        staged = lake.stage(f"{table}_advanced", keyed).read()
+        touched = sorted({OPEN} | {r[0] for r in staged.select(CLOSED_KEY).distinct().collect()})
+        closed_before = current.where(F.col(CLOSED_KEY).isin(touched) & (F.col(CLOSED_KEY) != OPEN))
+        lake.replace_partitions(table, closed_before.unionByName(staged), CLOSED_KEY, touched)
     lake.append(ledger, stamps.select(F.col("batch_id"), F.col("_stamp").alias("stamp")))
-    return lake.read(table)
+    return lake.read(table).drop(CLOSED_KEY)
 
 
 def _snapshot_schema(feed: DataFrame):

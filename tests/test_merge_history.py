@@ -134,10 +134,12 @@ def test_snapshot_history(spark, feed):
 
 def test_snapshot_store_is_incremental_and_rerunnable(spark, feed, lake):
     snapshot_policies(lake, feed.where("batch_id <= 2"))
-    snapshot_policies(lake, feed)
-    after = bag(lake.read("policy_snapshot").collect())
-    snapshot_policies(lake, feed)
-    assert bag(lake.read("policy_snapshot").collect()) == after
+    opened = {p: lake.spark.sql(f"DESCRIBE TABLE EXTENDED {lake.qualified('policy_snapshot')} "
+                                f"PARTITION (closed_month_key = '{p.split('=')[1]}')")
+              .where("col_name = 'Location'").first()[1] for p in lake.partitions("policy_snapshot")}
+    assert set(opened) == {"closed_month_key=2025-10", "closed_month_key=open"}
+    after = bag(snapshot_policies(lake, feed).collect())
+    assert bag(snapshot_policies(lake, feed).collect()) == after
     full = history.advance_snapshot(None, feed, "policy_id", TRACKED, SNAPSHOT_COLUMNS, "batch_id",
                                     "updated_at", "change_id", "loaded_at")
     assert after == bag(full.collect())
