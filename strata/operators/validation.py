@@ -63,18 +63,19 @@ def all_broken(rules: Sequence[Rule]) -> Column:
         F.when(F.coalesce(r.broken, F.lit(False)), F.lit(r.name)) for r in rules]))
 
 
-def with_parsed_claim_values(raw: DataFrame) -> DataFrame:
-    """The ten raw claim columns plus ``claim_amount_num`` and ``claim_date_parsed``."""
+def with_parsed_claim_values(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ten raw claim columns, any ``keep`` columns, ``claim_amount_num`` and
+    ``claim_date_parsed``."""
     return raw.select(
-        *RAW_CLAIM_COLUMNS,
+        *RAW_CLAIM_COLUMNS, *keep,
         parse_double_strict("claim_amount").alias("claim_amount_num"),
         parse_date_ymd("claim_date").alias("claim_date_parsed"),
     )
 
 
-def tag_first_match(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def tag_first_match(raw: DataFrame, as_of: dt.date, keep: Sequence[str] = ()) -> DataFrame:
     """Raw claims with parsed values and the first broken rule as ``quarantine_reason``."""
-    parsed = with_parsed_claim_values(raw)
+    parsed = with_parsed_claim_values(raw, keep)
     return parsed.withColumn("quarantine_reason", first_broken(claim_rules(as_of)))
 
 
@@ -84,14 +85,15 @@ def known_keys(ref: DataFrame, ref_col: str, key: str) -> DataFrame:
             .distinct().withColumn("_known", F.lit(True)))
 
 
-def tag_with_orphans(raw: DataFrame, as_of: dt.date, policies: DataFrame | None) -> DataFrame:
+def tag_with_orphans(raw: DataFrame, as_of: dt.date, policies: DataFrame | None,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """First-match tagging plus ``orphan_policy`` for untagged rows with an unknown policy.
 
     Policy ids match exactly (no trimming). The policy side is reduced to
     distinct ids before the join, and the join is left to Catalyst and adaptive
     execution, which split a hot policy's partition.
     """
-    tagged = tag_first_match(raw, as_of)
+    tagged = tag_first_match(raw, as_of, keep)
     if policies is None:
         return tagged
     joined = tagged.join(known_keys(policies, "policy_id", "policy_id"), "policy_id", "left")

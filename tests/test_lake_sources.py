@@ -60,13 +60,15 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     df = spark.createDataFrame(rows, schema)
     path = f"{scratch}/csv-{os.getpid()}-{dt.datetime.now().timestamp()}"
     write_csv(df, path)
-    back = scan_claims_csv(spark, path).collect()
+    back = scan_claims_csv(spark, path, multiline=True).collect()
     got = sorted(tuple(r) for r in back)
     assert got[0] == ("C1", "P1", "2021-01-01", "1.00", "  ", "x", 'say "hi", ok', "1", None,
                       "2021-01-01 00:00:00")
     assert got[1] == ("C2", None, None, None, "é", "y", "line1\nline2", None, None, None)
-    header = scan_header_csv(spark, path)
+    header = scan_header_csv(spark, path, multiline=True)
     assert header.columns[0] == "c0" and header.count() == 2
+    single = scan_claims_csv(spark, path).where("claim_id = 'C1'").collect()
+    assert single == [row for row in back if row.claim_id == "C1"]
     assert scan_header_csv(spark, None) is None
 
 
