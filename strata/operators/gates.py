@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import hours_between_truncated
+from strata.operators.rows import combine_one_row
 
 
 class GateFailed(RuntimeError):
@@ -90,14 +91,22 @@ def table_age_hours(sources: Sequence[Source], as_of_ts: dt.datetime,
 
 def recent_rows_probe(sources: Sequence[Source], as_of_ts: dt.datetime,
                       window: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
-    """Per source: rows loaded after ``as_of_ts - window``; proceed if any source has some."""
+    """Per source: rows loaded after ``as_of_ts - window``; proceed if any source has some.
+
+    Each source is one aggregate; the counts are combined into one row, the
+    verdict is computed there, and the row is unpivoted per source.
+    """
     since = F.lit(as_of_ts - window).cast("timestamp_ntz")
-    parts = [s.df.agg(F.count_if(s.loaded_at.cast("timestamp_ntz") > since).alias("recent_rows"))
-             .select(F.lit(s.name).alias("table_name"), "recent_rows") for s in sources]
-    report = _union(parts)
-    verdict = report.agg(F.coalesce(F.bool_or(F.col("recent_rows") > 0), F.lit(False))
-                         .alias("proceed"))
-    return report.crossJoin(verdict)
+    counts = combine_one_row([
+        s.df.agg(F.count_if(s.loaded_at.cast("timestamp_ntz") > since).alias(f"_r{i}"))
+        for i, s in enumerate(sources)])
+    proceed = F.lit(False)
+    for i in range(len(sources)):
+        proceed = proceed | (F.col(f"_r{i}") > 0)
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(s.name).alias("table_name"), F.col(f"_r{i}").alias("recent_rows"),
+                 proceed.alias("proceed"))
+        for i, s in enumerate(sources)])))
 
 
 @dataclass(frozen=True)

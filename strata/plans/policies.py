@@ -93,7 +93,7 @@ def _snapshot_schema(feed: DataFrame):
 
 
 def stamp_of(feed: DataFrame, batch_id: int) -> DataFrame:
-    """One-row frame holding the stamp of ``batch_id``."""
+    """One-row frame holding the stamp (earliest load time) of ``batch_id`` as ``_t``."""
     return feed.where(F.col("batch_id") == batch_id).agg(F.min("loaded_at").alias("_t"))
 
 
@@ -143,8 +143,8 @@ def policy_snapshot_history_job(spark: SparkSession, folder: str, lake: Lake | N
 def version_as_of_job(spark: SparkSession, folder: str, batch_id: int = 45) -> DataFrame:
     feed = _feed(spark, folder)
     snap = policy_snapshot_history_job(spark, folder)
-    at = stamp_of(feed, batch_id)
-    return history.as_of(snap.crossJoin(at), F.col("_t")).select(
+    at = stamp_of(feed, batch_id).first()[0]
+    return history.as_of(snap, F.lit(at).cast("timestamp_ntz")).select(
         *SNAPSHOT_COLUMNS, "valid_from")
 
 
@@ -159,10 +159,10 @@ def expire_history_job(spark: SparkSession, folder: str,
                        retention: dt.timedelta = dt.timedelta(hours=168)) -> DataFrame:
     feed = _feed(spark, folder)
     snap = policy_snapshot_history_job(spark, folder)
-    last = feed.agg(F.max("batch_id").alias("_b"))
-    cutoff = (feed.join(last, F.col("batch_id") == F.col("_b"))
-              .agg((F.min("loaded_at") - F.lit(retention)).alias("_cutoff")))
-    return history.expire_history(snap.crossJoin(cutoff), F.col("_cutoff")).drop("_cutoff")
+    last = feed.agg(F.max("batch_id")).first()[0]
+    stamp = stamp_of(feed, last).first()[0]
+    cutoff = F.lit(stamp - retention).cast("timestamp_ntz")
+    return history.expire_history(snap, cutoff)
 
 
 def merge_conditional_job(spark: SparkSession, folder: str, batch_id: int = 1) -> DataFrame:

@@ -90,8 +90,8 @@ def build_warehouse(spark: SparkSession, folder: str, lake: Lake, params: RunPar
     snapshot_policies(lake, read_table(spark, folder, "policy_feed"))
 
     tests = W.warehouse_data_tests(claims, policies)
-    failures = [spark.createDataFrame([(name,)], "test_name string").crossJoin(
-        df.agg(F.count(F.lit(1)).alias("failures"))) for name, df in tests.items()]
+    failures = [df.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(name).alias("test_name"), "failures") for name, df in tests.items()]
     report = failures[0]
     for f in failures[1:]:
         report = report.unionByName(f)
