@@ -32,6 +32,7 @@ def staged_rows(spark):
 
 
 def dims(spark):
+    # A made-up policy and customer.
     policies = spark.createDataFrame([("P1", "auto", Decimal("100"))],
                                      "policy_id string, policy_type string, premium_amount decimal(12,2)")
     customers = spark.createDataFrame([(1, "Ann Lee", "sp")],

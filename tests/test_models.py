@@ -9,6 +9,7 @@ import pytest
 
 from strata.plans import warehouse as W
 
+# Made-up policies, claims and customers of a small warehouse, for the test.
 POLICIES = [
     # policy, customer, status, premium, coverage
     ("P2001", 1001, "active", "175", "50000"), ("P2002", 1001, "active", "200", "250000"),
