@@ -26,13 +26,34 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Sizing for inputs of many terabytes on a large cluster. Shuffles start with
+# many partitions and adaptive execution coalesces them towards the advisory
+# size, so no partition outgrows executor memory; scans split files at 256 MiB;
+# a partition is split as skewed once it is five times the median and above
+# 256 MiB, which is what spreads a hot policy or customer over many tasks.
+LARGE_INPUT_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "strata", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+                  conf: dict[str, str] | None = None, large_input: bool = False) -> SparkSession:
+    """Create or reuse a session with the recommended settings.
+
+    ``large_input`` adds :data:`LARGE_INPUT_CONF`; ``conf`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, **(LARGE_INPUT_CONF if large_input else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
