@@ -115,16 +115,27 @@ def load_staged_batches(lake: Lake, feed: DataFrame, target_table: str = "polici
     merged into the target in one pass (status, premium and load time of known
     policies updated, new policies inserted), the new target version published
     only when non-empty, and staging emptied. A failure before publishing leaves
-    the target version unchanged.
+    the target version unchanged. Applied extracts are recorded in
+    ``<target>_batches``; only later extracts are loaded, so a rerun changes
+    nothing.
     """
-    lake.publish(staging_table, batch_rows(feed))
+    ledger = f"{target_table}_batches"
+    pending = feed
+    if lake.exists(ledger):
+        high = lake.read(ledger).agg(F.max("batch_id")).first()[0]
+        if high is not None:
+            pending = feed.where(F.col("batch_id") > F.lit(high))
+    lake.publish(staging_table, batch_rows(pending))
     staged = lake.read(staging_table)
-    target = lake.read(target_table)
-    merged = fold_column_merges(target, staged.select(*INSERT_COLUMNS, "batch_id"),
-                                ["policy_id"], "batch_id", STAGED_UPDATE, INSERT_COLUMNS)
-    if not merged.take(1):
-        raise GateFailed(f"{target_table} would be empty after the merge")
-    lake.publish(target_table, merged)
+    batches = staged.select("batch_id").distinct()
+    if batches.take(1):
+        target = lake.read(target_table)
+        merged = fold_column_merges(target, staged.select(*INSERT_COLUMNS, "batch_id"),
+                                    ["policy_id"], "batch_id", STAGED_UPDATE, INSERT_COLUMNS)
+        if not merged.take(1):
+            raise GateFailed(f"{target_table} would be empty after the merge")
+        lake.publish(target_table, merged)
+        lake.append(ledger, batches)
     lake.truncate(staging_table)
     return lake.read(target_table)
 
