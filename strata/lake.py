@@ -135,6 +135,10 @@ class Lake:
         like = self.spark.createDataFrame([], staged.schema)
         self._point(table, staged.path, like, staged.partition_by)
 
+    def register(self, table: str, path: str, like: DataFrame) -> None:
+        """Register an existing folder (for instance a stream's sink) as ``table``."""
+        self._point(table, path, like, ())
+
     def partitions(self, table: str) -> list[str]:
         """The table's partitions as ``col=value`` paths (empty when unpartitioned)."""
         columns = self.spark.catalog.listColumns(f"{self.database}.{table}")

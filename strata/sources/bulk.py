@@ -1,39 +1,49 @@
 """Bulk loading of Parquet files under a landing prefix, each file exactly once.
 
-The staging table records, in a ``_loaded_from`` column, the file each row
-came from. Which files are already loaded is therefore part of the same atomic
-append as the rows themselves: a load either commits a file's rows together
-with its name or commits nothing, and a rerun skips every committed file.
+The load is a file-source stream run with ``trigger(availableNow=True)``: the
+stream's checkpoint records every file it has read, and the Parquet sink
+commits each batch through its own log, so a file's rows are appended once and
+only once, also across failures and restarts. Each run lists the prefix and
+reads only files the checkpoint has not seen; nothing already staged is read
+again or rewritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.lake import Lake
-from strata.sources.files import list_files
 
 
-def bulk_load_parquet(lake: Lake, prefix: str, table: str, columns: list[str] | None = None) -> int:
-    """Append rows of not-yet-loaded ``*.parquet`` files under ``prefix``.
+def bulk_load_parquet(lake: Lake, prefix: str, table: str,
+                      columns: Sequence[str] | None = None) -> int:
+    """Append the rows of not-yet-loaded ``*.parquet`` files under ``prefix`` to ``table``.
 
-    Returns the number of files loaded. Staging rows are only ever appended.
+    Returns the number of rows appended by this run.
     """
     spark = lake.spark
-    listed = list_files(spark, prefix, "*.parquet").select("path")
-    if lake.exists(table):
-        loaded = lake.read(table).select(F.col("_loaded_from").alias("path")).distinct()
-        listed = listed.join(loaded, "path", "left_anti")
-    paths = [r.path for r in listed.collect()]
-    if not paths:
-        return 0
-    rows = spark.read.parquet(*paths)
-    rows = rows.select(*(columns or rows.columns), F.col("_metadata.file_path").alias("_loaded_from"))
-    lake.append(table, rows)
-    return len(paths)
+    sample = (spark.read.option("recursiveFileLookup", True)
+              .option("pathGlobFilter", "*.parquet").parquet(prefix))
+    rows = (spark.readStream.schema(sample.schema)
+            .option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+            .parquet(prefix))
+    if columns:
+        rows = rows.select(*columns)
+    data, checkpoint = lake.location(table, "data"), lake.location("_checkpoints", table)
+    query = (rows.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(data))
+    query.awaitTermination()
+    loaded = sum(p["numInputRows"] for p in query.recentProgress)
+    if not lake.exists(table):
+        lake.register(table, data, spark.read.parquet(data))
+    else:
+        spark.sql(f"REFRESH TABLE {lake.qualified(table)}")
+    return loaded
 
 
 def staged_rows(lake: Lake, table: str) -> DataFrame:
-    """The staging table without its load bookkeeping."""
-    return lake.read(table).drop("_loaded_from")
+    """The rows staged so far."""
+    return lake.read(table)

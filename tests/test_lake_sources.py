@@ -94,10 +94,10 @@ def test_source_file_check_statuses(spark):
 def test_bulk_load_each_file_once(spark, lake):
     prefix = lake.location("landing")
     spark.range(10).withColumn("g", F.col("id") % 2).repartition(2, "g").write.partitionBy("g").parquet(prefix)
-    assert bulk_load_parquet(lake, prefix, "staging", ["id"]) >= 2
+    assert bulk_load_parquet(lake, prefix, "staging", ["id"]) == 10
     assert bulk_load_parquet(lake, prefix, "staging", ["id"]) == 0
     spark.range(100, 103).coalesce(1).write.mode("append").parquet(prefix + "/g=9")
-    assert bulk_load_parquet(lake, prefix, "staging", ["id"]) == 1
+    assert bulk_load_parquet(lake, prefix, "staging", ["id"]) == 3
     assert sorted(r.id for r in staged_rows(lake, "staging").collect()) == list(range(10)) + [100, 101, 102]
 
 
@@ -175,3 +175,27 @@ def test_widen_schema():
     assert [(f.name, f.dataType) for f in w.fields] == [
         ("x", T.DoubleType()), ("y", T.StringType()), ("z", T.BooleanType())]
     assert widen(None, b) == b
+
+
+def test_evolving_ingest_widens_between_runs(spark, lake):
+    from strata.streaming.ingest import run_evolving_ingest, stored_schema
+
+    landing = lake.location("evolve").replace("file:", "")
+    os.makedirs(landing, exist_ok=True)
+    bronze, ckpt, log = lake.location("ev_bronze"), lake.location("ev_ckpt"), lake.location("ev_log")
+
+    def land(name, rows):
+        with open(os.path.join(landing, name), "w") as fh:
+            for row in rows:
+                fh.write(json.dumps(row) + "\n")
+
+    land("1.json", [{"transaction_id": "T1", "amount": 1}])
+    first = run_evolving_ingest(spark, landing, bronze, ckpt, log)
+    assert first.fieldNames() == ["amount", "transaction_id"]
+    land("2.json", [{"transaction_id": "T2", "amount": 2.5, "source_bank": "b"}])
+    second = run_evolving_ingest(spark, landing, bronze, ckpt, log, recent_files=1)
+    assert second.fieldNames() == ["amount", "transaction_id", "source_bank"]
+    assert second["amount"].dataType == T.StringType()
+    assert stored_schema(spark, log) == second
+    rows = sorted((r.transaction_id, r.amount, r.source_bank) for r in read_bronze(spark, bronze).collect())
+    assert rows == [("T1", "1", None), ("T2", "2.5", "b")]
