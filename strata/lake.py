@@ -110,6 +110,9 @@ class Lake:
         """
         path = self.location(table, _new_version_id())
         out = df.coalesce(max_files) if max_files else df
+        if partition_by and not max_files:
+            # Even files per partition value: AQE splits hot values, merges small ones.
+            out = out.hint("rebalance", *partition_by)
         writer = out.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -161,18 +164,24 @@ class Lake:
         if bad:
             raise ValueError(f"partition values must be plain text, got {bad[:3]}")
         path = self.location(table, _new_version_id())
-        rows.write.mode("errorifexists").partitionBy(column).parquet(path)
-        written = {r[0] for r in rows.select(column).distinct().collect()}
+        (rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column)
+         .parquet(path))
+        written = {r[0] for r in self.spark.read.parquet(path).select(column).distinct().collect()}
         present = {p.split("=", 1)[1] for p in self.partitions(table)}
         q = self.qualified(table)
-        for value in touched:
-            spec = f"PARTITION (`{column}` = '{value}')"
-            if value in written and value in present:
-                self.spark.sql(f"ALTER TABLE {q} {spec} SET LOCATION '{path}/{column}={value}'")
-            elif value in written:
-                self.spark.sql(f"ALTER TABLE {q} ADD {spec} LOCATION '{path}/{column}={value}'")
-            elif value in present:
-                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS {spec}")
+
+        def spec(value: str) -> str:
+            return f"PARTITION (`{column}` = '{value}')"
+
+        for value in sorted(written & present & set(touched)):
+            self.spark.sql(f"ALTER TABLE {q} {spec(value)} SET LOCATION '{path}/{column}={value}'")
+        added = sorted((written & set(touched)) - present)
+        if added:
+            self.spark.sql(f"ALTER TABLE {q} ADD " + " ".join(
+                f"{spec(v)} LOCATION '{path}/{column}={v}'" for v in added))
+        dropped = sorted((present & set(touched)) - written)
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(spec(v) for v in dropped))
         self.spark.sql(f"REFRESH TABLE {q}")
         return path
 

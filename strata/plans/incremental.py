@@ -29,8 +29,8 @@ from strata.plans.warehouse import (
 from strata.sources.files import claim_file_days
 from strata.sources.tables import read_table
 
-# Partition column of the stored fact: claim month as yyyy-MM, "unknown" without a date.
-MONTH_KEY = "claim_month_key"
+# Partition column of the stored fact: the month the claim row was loaded, yyyy-MM.
+MONTH_KEY = "load_month_key"
 FACT_COLUMNS = ("claim_id", "claim_date", "claim_amount", "claim_type", "claim_status",
                 "policy_id", "policy_type", "premium_amount", "customer_id", "customer_name",
                 "state_code", "loaded_at", "claim_month")
@@ -67,9 +67,10 @@ def update_claims_fact(lake: Lake, staged: DataFrame, policies: DataFrame, custo
     claim id the greatest ``loaded_at`` wins, ties to the smallest row; NULL ids
     never match and are all inserted. Incoming rows replace stored ones.
 
-    The fact is partitioned by claim month, and a run rewrites only the months
-    that receive rows or lose replaced rows; the rest of the table is neither
-    read nor written. The incoming rows are staged once, so they are computed
+    The fact is partitioned by load month: a run's new rows all land in the
+    months it loads, and it rewrites only those and the months of the rows it
+    replaces (re-delivered claims, mostly recent); the rest of the table is
+    neither read nor written. The incoming rows are staged once, so they are computed
     a single time however often the run consults them.
     """
     visible = staged.where(F.col("loaded_at").isNotNull())
@@ -80,7 +81,7 @@ def update_claims_fact(lake: Lake, staged: DataFrame, policies: DataFrame, custo
     keyed = latest_per_key(taken.where(F.col("claim_id").isNotNull()), ["claim_id"], "loaded_at")
     incoming = keyed.unionByName(taken.where(F.col("claim_id").isNull()))
     enriched = enrich_for_fact(incoming, policies, customers).withColumn(
-        MONTH_KEY, F.coalesce(F.date_format("claim_month", "yyyy-MM"), F.lit("unknown")))
+        MONTH_KEY, F.date_format("loaded_at", "yyyy-MM"))
     if current is None:
         lake.publish(table, enriched, partition_by=(MONTH_KEY,))
         return lake.read(table).select(*FACT_COLUMNS)

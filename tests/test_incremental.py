@@ -55,12 +55,20 @@ def test_runs_touch_only_their_months(spark, lake):
     policies, customers = dims(spark)
     update_claims_fact(lake, staged, policies, customers, visible_before=dt.datetime(2024, 3, 1))
     first = locations(lake, "fct_claims_incremental")
-    assert set(first) == {"2024-01", "2024-02", "unknown"}
+    assert set(first) == {"2024-02"}
     final = update_claims_fact(lake, staged, policies, customers)
     second = locations(lake, "fct_claims_incremental")
-    # C1 left January for March; February and the unknown month were not touched.
-    assert set(second) == {"2024-02", "2024-03", "2024-04", "unknown"}
-    assert second["2024-02"] == first["2024-02"] and second["unknown"] == first["unknown"]
+    # C1 was re-delivered in April, so February (its old load month) was rewritten.
+    assert set(second) == {"2024-02", "2024-03", "2024-04"}
+    assert second["2024-02"] != first["2024-02"]
+    third_run_staged = staged.unionByName(spark.createDataFrame(
+        [("C9", "P1", dt.date(2024, 5, 1), Decimal("9"), "auto", "paid", None, 1, None,
+          dt.datetime(2024, 5, 2))], STAGED))
+    update_claims_fact(lake, third_run_staged, policies, customers)
+    third = locations(lake, "fct_claims_incremental")
+    # A run with only a new May claim leaves every earlier month in place.
+    assert {k: third[k] for k in second} == second and "2024-05" in third
+    final = update_claims_fact(lake, staged.where("1 = 0"), policies, customers).where("claim_id != 'C9' or claim_id is null")
     got = sorted((r.claim_id, r.claim_status, r.policy_type, r.customer_name) for r in final.collect()
                  if r.claim_id)
     assert got == [("C1", "paid", "auto", "Ann Lee"), ("C2", "approved", "auto", "Ann Lee"),
@@ -68,9 +76,9 @@ def test_runs_touch_only_their_months(spark, lake):
     assert final.where("claim_id is null").count() == 1
     assert MONTH_KEY not in final.columns
 
-    again = update_claims_fact(lake, staged, policies, customers)
-    assert locations(lake, "fct_claims_incremental") == second
-    assert bag(again.collect()) == bag(final.collect())
+    again = update_claims_fact(lake, third_run_staged, policies, customers)
+    assert locations(lake, "fct_claims_incremental") == third
+    assert bag(again.where("claim_id != 'C9' or claim_id is null").collect()) == bag(final.collect())
 
 
 def test_one_full_run_equals_several(spark, scratch):
