@@ -72,12 +72,12 @@ def build_warehouse(spark: SparkSession, folder: str, lake: Lake, params: RunPar
     typed = lake.read("raw_claims_typed")
     quarantine = quarantine_all_matches(typed, raw_policies, params.as_of, params.run_ts) \
         .withColumn("run_id", F.lit(run_id))
-    # Replace this run's quarantine rows, keep other runs' rows.
+    # The quarantine is partitioned by run: a rerun replaces its own partition
+    # and never touches other runs' rows.
     if lake.exists("claims_quarantine"):
-        others = lake.read("claims_quarantine").where(F.col("run_id") != run_id)
-        lake.publish("claims_quarantine", others.unionByName(quarantine))
+        lake.replace_partitions("claims_quarantine", quarantine, "run_id", [run_id])
     else:
-        lake.publish("claims_quarantine", quarantine)
+        lake.publish("claims_quarantine", quarantine, partition_by=("run_id",))
     run_quarantine = lake.read("claims_quarantine").where(F.col("run_id") == run_id)
     kept = remove_quarantined(typed, run_quarantine)
 

@@ -135,3 +135,32 @@ def test_daily_load_runs_and_partitions(spark, scratch):
     assert second["2023-06"] == first["2023-06"] and second["2023-05"] != first["2023-05"]
     again = load_daily_claims(steps, raw, manifest)
     assert locations(steps, "claims") == second and bag(again.collect()) == bag(full.collect())
+
+
+def test_warehouse_rerun_replaces_its_quarantine_partition(spark, data_root, scratch):
+    import os
+
+    from strata.lake import Lake
+    from strata.plans.warehouse_build import build_warehouse
+    from strata.session import RunParams
+
+    from strata.operators.gates import GateFailed
+
+    folder = os.path.join(data_root, "sf0.001")
+    lake = Lake.scoped(spark, "wh_rerun", base=scratch)
+    params = RunParams()
+
+    def build(run_id):
+        # The sample claims break the post-checks, so the build fails after its report.
+        try:
+            build_warehouse(spark, folder, lake, params, run_id=run_id)
+        except GateFailed:
+            pass
+        return bag(lake.read("post_checks").collect())
+
+    first = build("r1")
+    q1 = lake.read("claims_quarantine").count()
+    build("r2")
+    assert build("r1") == first
+    per_run = {r.run_id: r["count"] for r in lake.read("claims_quarantine").groupBy("run_id").count().collect()}
+    assert per_run == {"r1": q1, "r2": q1}
