@@ -19,6 +19,7 @@ from strata.lake import Lake
 from strata.operators.dedupe import latest_per_key
 from strata.operators.gates import GateFailed
 from strata.operators.merge import fold_column_merges
+from strata.plans.runlog import tracked_run
 from strata.plans.warehouse import (
     incremental_filter,
     stg_claims,
@@ -133,21 +134,23 @@ def load_daily_claims(lake: Lake, raw_claims: DataFrame, manifest: DataFrame,
     merged months are checked before any switch: the target must not end up
     empty. Staging is emptied afterwards.
     """
-    batches = daily_claims_batches(raw_claims, manifest)
-    ledger = f"{target}_days"
-    if lake.exists(ledger):
-        done = lake.read(ledger).agg(F.max("file_date")).first()[0]
-        if done is not None:
-            batches = batches.where(F.col("file_date") > F.lit(done))
-    lake.publish(staging, batches)
-    staged = lake.read(staging)
-    days = staged.select("file_date").distinct()
-    if days.take(1):
-        _merge_days(lake, staged, target, raw_claims.select(*RAW_COLUMNS).schema)
-        lake.append(ledger, days)
-    lake.truncate(staging)
-    if not lake.exists(target):
-        raise GateFailed(f"{target} is empty after the daily load")
+    with tracked_run(lake, "daily_claims_load") as metrics:
+        batches = daily_claims_batches(raw_claims, manifest)
+        ledger = f"{target}_days"
+        if lake.exists(ledger):
+            done = lake.read(ledger).agg(F.max("file_date")).first()[0]
+            if done is not None:
+                batches = batches.where(F.col("file_date") > F.lit(done))
+        lake.publish(staging, batches)
+        staged = lake.read(staging)
+        days = staged.select("file_date").distinct()
+        metrics["staged_rows"] = staged.count()
+        if metrics["staged_rows"]:
+            _merge_days(lake, staged, target, raw_claims.select(*RAW_COLUMNS).schema)
+            lake.append(ledger, days)
+        lake.truncate(staging)
+        if not lake.exists(target):
+            raise GateFailed(f"{target} is empty after the daily load")
     return lake.read(target).select(*RAW_COLUMNS)
 
 

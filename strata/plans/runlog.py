@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,21 @@ class RunTracker:
         self._emit("failed", error=error)
 
 
+@contextmanager
+def tracked_run(lake: Lake, job_name: str, run_id: str | None = None) -> Iterator[dict]:
+    """Record a run around a block: started, then completed with the metrics the
+    block put in the yielded dict, or failed with the error (which is re-raised)."""
+    tracker = RunTracker(lake, job_name, run_id)
+    tracker.start()
+    metrics: dict = {}
+    try:
+        yield metrics
+    except Exception as exc:
+        tracker.fail(f"{type(exc).__name__}: {exc}")
+        raise
+    tracker.complete({k: v for k, v in metrics.items() if v is not None})
+
+
 def run_log_summary(events: DataFrame) -> DataFrame:
     """One record per ``(job_name, run_id)`` folded from its events.
 

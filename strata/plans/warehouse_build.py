@@ -30,6 +30,7 @@ from strata.operators.validation import (
 )
 from strata.plans import warehouse as W
 from strata.plans.policies import snapshot_policies
+from strata.plans.runlog import tracked_run
 from strata.session import RunParams
 from strata.sources.tables import read_table
 
@@ -59,7 +60,16 @@ def fact_post_checks(fact: DataFrame) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, folder: str, lake: Lake, params: RunParams,
                     run_id: str = "manual") -> DataFrame | None:
-    """Run the build; returns the post-check report, or ``None`` when there is nothing new."""
+    """Run the build; returns the post-check report, or ``None`` when there is nothing new.
+
+    The run is recorded in the lake's ``run_events`` (failed when a gate stops it).
+    """
+    with tracked_run(lake, "warehouse_build", f"warehouse_build_{run_id}") as metrics:
+        return _build(spark, folder, lake, params, run_id, metrics)
+
+
+def _build(spark: SparkSession, folder: str, lake: Lake, params: RunParams, run_id: str,
+           metrics: dict) -> DataFrame | None:
     probe = gates.recent_rows_probe(raw_sources(spark, folder), params.as_of_ts)
     if not probe.first()["proceed"]:
         return None
@@ -79,6 +89,7 @@ def build_warehouse(spark: SparkSession, folder: str, lake: Lake, params: RunPar
     else:
         lake.publish("claims_quarantine", quarantine, partition_by=("run_id",))
     run_quarantine = lake.read("claims_quarantine").where(F.col("run_id") == run_id)
+    metrics["quarantined_rows"] = run_quarantine.count()
     kept = remove_quarantined(typed, run_quarantine)
 
     claims = W.stg_claims(kept)

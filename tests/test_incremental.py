@@ -164,3 +164,8 @@ def test_warehouse_rerun_replaces_its_quarantine_partition(spark, data_root, scr
     assert build("r1") == first
     per_run = {r.run_id: r["count"] for r in lake.read("claims_quarantine").groupBy("run_id").count().collect()}
     assert per_run == {"r1": q1, "r2": q1}
+    from strata.plans.runlog import run_log_summary
+
+    runs = run_log_summary(lake.read("run_events")).collect()
+    assert {r.run_id for r in runs} == {"warehouse_build_r1", "warehouse_build_r2"}
+    assert all(r.status == "failed" and "no_null_ids" in r.error_message for r in runs)
