@@ -31,13 +31,6 @@ from strata.session import RunParams
 from strata.sources.landed import scan_claims_csv
 from strata.sources.tables import read_table
 
-PROCESSED_COLUMNS = (
-    "claim_id", "policy_id", "claim_date", "claim_amount", "claim_type", "claim_status",
-    "description", "filed_by", "claim_month", "claim_year", "is_high_value", "created_at",
-    "loaded_at", "processed_at",
-)
-
-
 def claims_transform(claims: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Typed processed claims, one per input row.
 

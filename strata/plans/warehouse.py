@@ -217,6 +217,10 @@ def warehouse_data_tests(claims: DataFrame, policies: DataFrame) -> dict[str, Da
             policies, "customer_id", ("policy_id", "customer_id", "status")),
         "test_accepted_values_claim_status": data_tests.test_accepted_values(
             claims, "claim_status", CLAIM_STATUSES),
+        "test_accepted_values_policy_type": data_tests.test_accepted_values(
+            policies, "policy_type", POLICY_TYPES),
+        "test_accepted_values_policy_status": data_tests.test_accepted_values(
+            policies, "status", POLICY_STATUSES),
         "test_relationships_claim_policy": data_tests.test_relationships(
             claims, "policy_id", policies, "policy_id"),
         "test_claim_amount_positive": data_tests.test_singular(

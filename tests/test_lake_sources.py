@@ -138,6 +138,18 @@ def test_api_ingest_all_or_nothing(spark, lake):
     assert all(r.claim_date is None for r in landed)
 
 
+def test_partitioned_parquet_sink_refuses_to_replace(spark, lake):
+    from strata.sinks.writers import write_parquet
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, p string")
+    path = lake.location("sink")
+    write_parquet(df, path, ["p"])
+    assert bag(read_back(spark, path, df).collect()) == bag(df.collect())
+    with pytest.raises(Exception):
+        write_parquet(df, path, ["p"])
+    assert read_back(spark, path, df).count() == 2
+
+
 def test_connector_append(spark, lake):
     df = spark.range(3)
     path = lake.location("external")
