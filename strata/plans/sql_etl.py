@@ -28,8 +28,9 @@ def run_sql_etl(lake: Lake, source: DataFrame, target: str, transform_sql: str)
     staging_q = lake.qualified(staging)
     if not lake.exists(staging):
         lake.publish(staging, spark.createDataFrame([], source.schema))
-    source.createOrReplaceTempView(f"_source_{target}")
-    spark.sql(f"INSERT OVERWRITE TABLE {staging_q} BY NAME SELECT * FROM `_source_{target}`")
+    source_view = f"{lake.database}_{target}_source"
+    source.createOrReplaceTempView(source_view)
+    spark.sql(f"INSERT OVERWRITE TABLE {staging_q} BY NAME SELECT * FROM `{source_view}`")
     spark.sql(f"REFRESH TABLE {staging_q}")
     lake.publish(target, spark.sql(transform_sql.format(staging=staging_q)))
     out = lake.read(target)

@@ -9,6 +9,7 @@ post-checks on the fact, which fail the run after their report is written.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,7 +165,7 @@ def marts_threshold_checks_job(spark: SparkSession, folder: str) -> DataFrame:
 def sql_checks_fail_fast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Scalar SQL checks on the policy dimension, stopping at the first failure."""
     dim = W.dim_policies_job(spark, folder)
-    view = "dim_policies_checked"
+    view = f"dim_policies_checked_{uuid.uuid4().hex[:8]}"
     dim.createOrReplaceTempView(view)
     return gates.sql_checks_fail_fast(spark, [
         ("target_is_empty", f"SELECT CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END FROM {view}"),
