@@ -26,11 +26,14 @@ def run_sql_etl(lake: Lake, source: DataFrame, target: str, transform_sql: str)
     spark = lake.spark
     staging = f"{target}_staging"
     staging_q = lake.qualified(staging)
-    if not lake.exists(staging):
+    if lake.exists(staging):
+        # A fresh, empty version; the previous run's copy stays readable in its folder.
+        lake.truncate(staging)
+    else:
         lake.publish(staging, spark.createDataFrame([], source.schema))
     source_view = f"{lake.database}_{target}_source"
     source.createOrReplaceTempView(source_view)
-    spark.sql(f"INSERT OVERWRITE TABLE {staging_q} BY NAME SELECT * FROM `{source_view}`")
+    spark.sql(f"INSERT INTO {staging_q} BY NAME SELECT * FROM `{source_view}`")
     spark.sql(f"REFRESH TABLE {staging_q}")
     lake.publish(target, spark.sql(transform_sql.format(staging=staging_q)))
     out = lake.read(target)

@@ -14,6 +14,8 @@ from strata.plans.runlog import failed_runs, run_log_summary
 from strata.session import RunParams
 from strata.sinks.writers import write_csv
 
+from tests.helpers import bag
+
 PARAMS = RunParams(as_of=dt.date(2026, 1, 1), run_ts=dt.datetime(2026, 1, 1, 6))
 RAW = ("claim_id string, policy_id string, claim_date string, claim_amount string, claim_type string, "
        "claim_status string, description string, filed_by string, created_at string, loaded_at string")
@@ -101,3 +103,15 @@ def test_staged_policy_loads_skip_applied_extracts(spark, lake):
     load_staged_batches(lake, feed)
     assert lake.current_location("policies") == version
     assert lake.read("policies_staging").count() == 0
+
+
+def test_sql_etl_reruns_give_the_same_target(spark, lake):
+    from strata.plans.sql_etl import CLAIMS_BY_STATUS_SQL, run_sql_etl
+
+    source = spark.createDataFrame(CLAIMS, RAW)
+    first = bag(run_sql_etl(lake, source, "by_status", CLAIMS_BY_STATUS_SQL).collect())
+    second = bag(run_sql_etl(lake, source, "by_status", CLAIMS_BY_STATUS_SQL).collect())
+    assert first == second == bag([("paid", 3), ("submitted", 1), ("approved", 1)])
+    assert lake.read("by_status_staging").count() == len(CLAIMS)
+    with pytest.raises(GateFailed):
+        run_sql_etl(lake, source.where("1 = 0"), "by_status", CLAIMS_BY_STATUS_SQL)
