@@ -229,5 +229,15 @@ def check_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
         .freshness_detail()
 
 
-def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _checker(spark, folder).results()
+def quality_report_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Run the claims checker suite once, store the report and its failed checks,
+    and attach the report to a run record."""
+    lake = lake or Lake.scoped(spark, "quality_report")
+    tracker = RunTracker(lake, "claims_quality")
+    tracker.start()
+    lake.publish("quality_report", _checker(spark, folder).results())
+    report = lake.read("quality_report")
+    lake.publish("quality_failures", report.where(~F.col("passed")))
+    tracker.add_quality_results([r.asDict() for r in report.collect()])
+    tracker.complete()
+    return report

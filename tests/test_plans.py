@@ -13,7 +13,8 @@ CORE = {
     "dim_policies": warehouse.dim_policies_job,
     "dim_customers": warehouse.dim_customers_job,
     "int_claims_enriched": warehouse.int_claims_enriched_job,
-    "quality_report": claims.quality_report_job,
+    "check_unique": claims.check_unique_job,
+    "check_referential_integrity": claims.check_referential_integrity_job,
     "claims_transform": claims.claims_transform_job,
     "silver_validated": medallion.silver_validated_job,
     "gold_customer_transactions": medallion.gold_customer_transactions_job,
@@ -57,7 +58,15 @@ def test_incremental_high_water_mark_is_a_literal_filter(spark, folder):
 
 
 def test_fused_checks_scan_claims_a_bounded_number_of_times(spark, folder):
-    text = plan_text(claims.quality_report_job(spark, folder))
+    import datetime as dt
+
+    from strata.sources.tables import read_table
+
+    raw = read_table(spark, folder, "raw_claims")
+    processed = claims.claims_transform(raw, dt.datetime(2026, 1, 1))
+    suite = claims.claims_checker(processed, raw, read_table(spark, folder, "raw_policies"),
+                                  dt.date(2026, 1, 1))
+    text = plan_text(suite.results())
     scans = [line for line in text.splitlines() if "FileScan" in line and "raw_claims" in line]
     # One fused aggregate over all single-table checks, one distinct for the policy check.
     assert len(scans) <= 2
