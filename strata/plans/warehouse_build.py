@@ -148,8 +148,12 @@ def recent_rows_probe_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_volume_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gates.source_volume_bounds([VolumeBound(n, read_table(spark, folder, n), lo, hi)
-                                       for n, lo, hi in VOLUME_BOUNDS])
+    """Row counts against their bounds; raises at the first source that breaks them."""
+    report = gates.source_volume_bounds([VolumeBound(n, read_table(spark, folder, n), lo, hi)
+                                         for n, lo, hi in VOLUME_BOUNDS])
+    rows = report.collect()
+    gates.enforce_volume_bounds(spark.createDataFrame(rows, report.schema))
+    return spark.createDataFrame(rows, report.schema)
 
 
 def table_age_hours_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +162,18 @@ def table_age_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     return gates.table_age_hours(sources, RunParams.from_session(spark).as_of_ts, 24)
 
 
-def marts_threshold_checks_job(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_post_checks(W.fct_claims_job(spark, folder))
+def marts_threshold_checks_job(spark: SparkSession, folder: str, lake: Lake | None = None
+                               ) -> DataFrame:
+    """Evaluate every post-check on the claims fact, store the report, then fail the
+    run (recorded in ``run_events``) when any check is FAIL; the report is returned."""
+    lake = lake or Lake.scoped(spark, "marts_checks")
+    try:
+        with tracked_run(lake, "marts_threshold_checks"):
+            lake.publish("post_checks", fact_post_checks(W.fct_claims_job(spark, folder)))
+            gates.enforce_thresholds(lake.read("post_checks"))
+    except gates.GateFailed as failure:
+        log.warning("post-checks failed: %s", failure)
+    return lake.read("post_checks")
 
 
 def sql_checks_fail_fast_job(spark: SparkSession, folder: str) -> DataFrame:
