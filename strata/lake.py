@@ -166,7 +166,9 @@ class Lake:
         path = self.location(table, _new_version_id())
         (rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column)
          .parquet(path))
-        written = {r[0] for r in self.spark.read.parquet(path).select(column).distinct().collect()}
+        # Read back with the rows' schema: no type inference on the partition values.
+        written = {r[0] for r in self.spark.read.schema(rows.schema).parquet(path)
+                   .select(column).distinct().collect()}
         present = {p.split("=", 1)[1] for p in self.partitions(table)}
         q = self.qualified(table)
 

@@ -211,3 +211,13 @@ def test_evolving_ingest_widens_between_runs(spark, lake):
     assert stored_schema(spark, log) == second
     rows = sorted((r.transaction_id, r.amount, r.source_bank) for r in read_bronze(spark, bronze).collect())
     assert rows == [("T1", "1", None), ("T2", "2.5", "b")]
+
+
+def test_replace_partitions_with_numeric_looking_values(spark, lake):
+    df = spark.createDataFrame([(1, "123"), (2, "456")], "id int, run string")
+    lake.publish("runs", df, partition_by=("run",))
+    lake.replace_partitions("runs", spark.createDataFrame([(3, "123")], "id int, run string"),
+                            "run", ["123"])
+    assert sorted((r.id, r.run) for r in lake.read("runs").collect()) == [(2, "456"), (3, "123")]
+    lake.replace_partitions("runs", spark.createDataFrame([], "id int, run string"), "run", ["456"])
+    assert [(r.id, r.run) for r in lake.read("runs").collect()] == [(3, "123")]
