@@ -65,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--large-input", action="store_true",
                         help="use the settings for inputs of many terabytes")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the result instead of rows")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -81,7 +83,9 @@ def main(argv: list[str] | None = None) -> int:
     }.items() if value}
     spark = build_session(f"strata-{args.job}", args.master, conf, large_input=args.large_input)
     result = jobs[args.job](spark, args.folder)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
