@@ -18,8 +18,8 @@ packed like any other. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import base64
 import itertools
-import json
 import zlib
 from collections import Counter
 from collections.abc import Iterable
@@ -27,65 +27,26 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from strata.llm.common import record_batch, small_batches, stage, tokenizer_file
 from strata.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 0
-_CACHED_WORDS = 400_000
-
-
-class WordEncoder:
-    """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
-
-    A byte-level tokenizer never joins characters across a single space or line
-    break between words, so each distinct word is encoded once. Texts with
-    longer white space, and tokenizers of another kind, are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        parts = json.loads(self.tokenizer.to_str())
-        split = parts.get("pre_tokenizer") or {}
-        self.by_word = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
-                        and split.get("use_regex", True) and not parts.get("normalizer"))
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes | None] = [None] * len(texts)
-        split: dict[int, list[str]] = {}
-        for i, text in enumerate(texts):
-            # A word after a line break keeps it, every other word but the first gets its space.
-            words = text.replace("\n", " \n").split(" ")
-            if self.by_word and "" not in words and "\n" not in words:
-                split[i] = words
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-        new = list(set().union(*split.values()).difference(self.words)) if split else []
-        self.words.update(zip(new, self._encode([w if w[0] == "\n" else " " + w for w in new])))
-        known = self.words.__getitem__
-        for i, first in zip(split, self._encode([words[0] for words in split.values()])):
-            out[i] = first + b"".join(map(known, split[i][1:]))
-        rest = [i for i, x in enumerate(out) if x is None]
-        for i, ids in zip(rest, self._encode([texts[i] for i in rest])):
-            out[i] = ids
-        return out
+# How byte-level vocabularies divide a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each file and Python worker."""
-    return WordEncoder(path)
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level encoding of a rank file, one for each Python worker."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -98,19 +59,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids_crc32", pa.int64()), ("part", pa.int32()),
                         ("nth", pa.int64())])
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        encode, part, seen = word_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encode, part, seen = byte_encoding(tokenizer).encode_ordinary, TaskContext.get().partitionId(), Counter()
         for b in small_batches(batches):
             rows = []
-            texts = [t or "" for t in b.column("text").to_pylist()]
-            for doc_id, ids in zip(b.column("doc_id").to_pylist(), encode(texts)):
-                ids += end
-                n = len(ids) // 4
+            for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
+                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
+                n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for k, (a, z) in enumerate(itertools.pairwise(cuts)):
-                    rows.append((doc_id, k, a, z - a, zlib.crc32(ids[4 * a:4 * z]), part, seen[z - a]))
+                    rows.append((doc_id, k, a, z - a, zlib.crc32(ids[a:z]), part, seen[z - a]))
                     seen[z - a] += 1
             yield record_batch(schema, **dict(zip(schema.names, zip(*rows))))
 
@@ -208,7 +167,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
                    end_id: int = END_ID) -> DataFrame:
     """The documents' pieces with their places in sequences of at most ``capacity`` tokens."""
-    path = tokenizer or tokenizer_file("byte_bpe_50k.json")
+    path = tokenizer or tokenizer_file("byte_bpe_50k.tiktoken")
     return pack(stage(token_pieces(docs, path, capacity, end_id), "pieces"), capacity)
 
 
