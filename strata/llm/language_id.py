@@ -34,6 +34,7 @@ SAMPLE_ROWS = 64
 SAMPLE_CHARS = 512
 UNKNOWN = "und"
 _SEGMENT = 1024
+_SIDE_BY_SIDE = 2 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -157,7 +158,11 @@ def predict(texts: list[str], languages: tuple[tuple[str, str], ...]) -> tuple[l
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
     readable = [i for i, t in enumerate(texts) if parser and _LETTER.search(t)]
     if readable:
-        cost = parser.phrases([texts[i] for i in readable])
+        # A few megabytes side by side, so that memory doesn't grow with the batch.
+        ends = np.cumsum([len(texts[i]) for i in readable])
+        cuts = np.flatnonzero(np.diff(ends // _SIDE_BY_SIDE)) + 1
+        cost = np.concatenate([parser.phrases([texts[i] for i in part])
+                               for part in np.split(np.array(readable), cuts)])
         best, ordered = cost.argmin(axis=1), np.sort(cost, axis=1)
         second = ordered[:, 1] if len(languages) > 1 else np.inf
         scores[readable] = 1 / (1 + ordered[:, 0] / second)
