@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import checkpoint_dir
@@ -50,9 +51,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text",
                   most: int = 8 << 20) -> Iterable[pa.RecordBatch]:
     """Slices of the batches that hold about ``most`` bytes of text, or one longer row."""
     for batch in batches:
-        sizes = batch.column(text).cast(pa.large_binary())
-        ends = np.cumsum(np.array([0 if x is None else x for x in
-                                   pa.compute.binary_length(sizes).to_pylist()], dtype=np.int64))
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

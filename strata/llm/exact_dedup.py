@@ -21,10 +21,10 @@ import hashlib
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.common import record_batch, small_batches, stage, text_bytes
 from strata.sources.tables import read_table
@@ -153,16 +153,19 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(
         repeat_filter(digests, digests.count(), max_bits))
 
-    @F.pandas_udf("binary")
-    def repeated_digest(text: pd.Series) -> pd.Series:
-        found = _digest([(t or "").encode() for t in text])
-        maybe = _maybe_repeated(found, shared.value) if found else []
-        return pd.Series([d if m else None for d, m in zip(found, maybe)], dtype=object)
-
     # Null marks a text that occurs once.
-    whole = F.struct(F.col(id_col).alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-                     .alias("_row"))
-    keyed = docs.select(repeated_digest(F.col(text_col)).alias("_key"), whole.alias("_doc"))
+    keyed_schema = T.StructType([T.StructField("_key", T.BinaryType()), *docs.schema.fields])
+
+    def key(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for b in small_batches(batches, text_col):
+            found = _digest(text_bytes(b.column(text_col)))
+            maybe = _maybe_repeated(found, shared.value)
+            keys = pa.array([d if m else None for d, m in zip(found, maybe)], type=pa.binary())
+            yield pa.RecordBatch.from_arrays([keys, *b.columns], names=["_key", *b.schema.names])
+
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.mapInArrow(key, keyed_schema).select(
+        "_key", F.struct(F.col(id_col).alias("_id"), row.alias("_row")).alias("_doc"))
     kept = keyed.where("_key IS NOT NULL").groupBy("_key").agg(F.max("_doc").alias("_doc"))
     return keyed.where("_key IS NULL").select("_doc._row.*").unionByName(
         kept.select("_doc._row.*"))

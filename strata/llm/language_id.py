@@ -22,7 +22,6 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ SAMPLE_ROWS = 64
 SAMPLE_CHARS = 512
 UNKNOWN = "und"
 _SEGMENT = 1024
-_SIDE_BY_SIDE = 2 << 20
+_SIDE_BY_SIDE = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -110,10 +109,10 @@ class CrossParser:
             known = self.symbols(text)
             step = suffix_automaton(known.tolist())
             # An entry is twice the next state's row, plus 1 where a phrase begins.
-            start = np.full(self.width, 1, dtype=np.int64)
+            start = np.full(self.width, 1, dtype=np.int32)
             for c, to in step[0].items():
                 start[c] = 2 * to * self.width + 1
-            table = np.tile(start, (len(step), 1)).astype(np.int32)
+            table = np.tile(start, (len(step), 1))
             for state, to in enumerate(step[1:], 1):
                 for c, next_ in to.items():
                     table[state, c] = 2 * next_ * self.width
@@ -193,12 +192,12 @@ def drop_unidentified(docs: DataFrame, sample: dict[str, str], text_col: str = "
     """``docs`` without the rows whose text is in no language, all columns kept."""
     languages = tuple(sorted(sample.items()))
 
-    @F.pandas_udf("boolean")
-    def identified(texts: pd.Series) -> pd.Series:
-        found, _ = predict([t or "" for t in texts], languages)
-        return pd.Series([lang != UNKNOWN for lang in found], dtype=bool)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for b in small_batches(batches, text_col):
+            found, _ = predict([t or "" for t in b.column(text_col).to_pylist()], languages)
+            yield b.filter(pa.array([lang != UNKNOWN for lang in found]))
 
-    return docs.where(identified(F.col(text_col)))
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(fold: int, folds: int = 4, id_col: str = "doc_id") -> Column:
