@@ -153,22 +153,24 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(
         repeat_filter(digests, digests.count(), max_bits))
 
-    # Null marks a text that occurs once.
-    keyed_schema = T.StructType([T.StructField("_key", T.BinaryType()), *docs.schema.fields])
+    # Plain names inside, so no column of the documents can clash with the key.
+    names = docs.columns
+    plain = docs.toDF(*[f"c{k}" for k in range(len(names))])
+    id_name, text_name = f"c{names.index(id_col)}", f"c{names.index(text_col)}"
+    keyed_schema = T.StructType([T.StructField("key", T.BinaryType()), *plain.schema.fields])
 
     def key(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for b in small_batches(batches, text_col):
-            found = _digest(text_bytes(b.column(text_col)))
+        for b in small_batches(batches, text_name):
+            found = _digest(text_bytes(b.column(text_name)))
             maybe = _maybe_repeated(found, shared.value)
+            # Null marks a text that occurs once.
             keys = pa.array([d if m else None for d, m in zip(found, maybe)], type=pa.binary())
-            yield pa.RecordBatch.from_arrays([keys, *b.columns], names=["_key", *b.schema.names])
-
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    keyed = docs.mapInArrow(key, keyed_schema).select(
-        "_key", F.struct(F.col(id_col).alias("_id"), row.alias("_row")).alias("_doc"))
-    kept = keyed.where("_key IS NOT NULL").groupBy("_key").agg(F.max("_doc").alias("_doc"))
-    return keyed.where("_key IS NULL").select("_doc._row.*").unionByName(
-        kept.select("_doc._row.*"))
+            yield pa.RecordBatch.from_arrays([keys, *b.columns], names=["key", *b.schema.names])
+
+    keyed = plain.mapInArrow(key, keyed_schema)
+    largest = F.max(F.struct(F.col(id_name).alias("id"), F.struct(*plain.columns).alias("row")))
+    kept = keyed.where("key IS NOT NULL").groupBy("key").agg(largest.alias("doc")).select("doc.row.*")
+    return keyed.where("key IS NULL").select(*plain.columns).unionByName(kept).toDF(*names)
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
