@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,12 @@ def hours_between_truncated(start: Column | str, end: Column | str) -> Column:
     s = F.date_trunc("hour", _col(start))
     e = F.date_trunc("hour", _col(end))
     return F.timestamp_diff("HOUR", s, e)
+
+
+def clock(moment: dt.datetime) -> Column:
+    """A wall-clock time without zone as a literal.
+
+    It is made from the time's text: a literal made from the datetime itself would
+    shift with the time zone of the machine that plans the query.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -36,7 +36,7 @@ def test_accepted_values(df: DataFrame, column: str, accepted: Sequence[str]) ->
 
 def test_relationships(df: DataFrame, column: str, ref: DataFrame, ref_column: str) -> DataFrame:
     """Every row whose non-NULL ``column`` matches no ``ref_column`` value."""
-    keys = ref.select(F.col(ref_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    keys = ref.select(F.col(ref_column).alias(column)).where(F.col(column).isNotNull())
     return (df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
             .select(F.col(column).alias("from_field")))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import hours_between_truncated
+from strata.functions.dates import clock, hours_between_truncated
 from strata.operators.rows import combine_one_row
 
 
@@ -67,7 +67,7 @@ def source_freshness(sources: Sequence[Source], as_of_ts: dt.datetime,
                      .select(F.lit(s.name).alias("table_name"), "max_loaded_at"))
     report = _union(parts)
     age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"),
-                           F.lit(as_of_ts).cast("timestamp_ntz")) / F.lit(3_600_000_000.0)
+                           clock(as_of_ts)) / F.lit(3_600_000_000.0)
     return report.select(
         "table_name", "max_loaded_at", age.alias("age_hours"),
         F.when(F.col("max_loaded_at").isNull() | (age > error_hours), F.lit("error"))
@@ -83,7 +83,7 @@ def table_age_hours(sources: Sequence[Source], as_of_ts: dt.datetime,
         parts.append(s.df.agg(F.max(s.loaded_at).cast("timestamp_ntz").alias("_m"))
                      .select(F.lit(s.name).alias("table_name"), "_m"))
     report = _union(parts)
-    age = hours_between_truncated(F.col("_m"), F.lit(as_of_ts).cast("timestamp_ntz"))
+    age = hours_between_truncated(F.col("_m"), clock(as_of_ts))
     return report.select(
         "table_name", age.cast("bigint").alias("age_hours"),
         F.coalesce(age <= max_age_hours, F.lit(False)).alias("fresh"))
@@ -96,7 +96,7 @@ def recent_rows_probe(sources: Sequence[Source], as_of_ts: dt.datetime,
     Each source is one aggregate; the counts are combined into one row, the
     verdict is computed there, and the row is unpivoted per source.
     """
-    since = F.lit(as_of_ts - window).cast("timestamp_ntz")
+    since = clock(as_of_ts - window)
     counts = combine_one_row([
         s.df.agg(F.count_if(s.loaded_at.cast("timestamp_ntz") > since).alias(f"_r{i}"))
         for i, s in enumerate(sources)])
@@ -169,6 +169,13 @@ def enforce_thresholds(report: DataFrame) -> None:
         raise GateFailed(f"checks failed: {', '.join(failed)}")
 
 
+def enforce_sql_checks(report: DataFrame) -> None:
+    """Raise naming the check that failed in a :func:`sql_checks_fail_fast` report."""
+    failed = report.where(~F.col("passed")).first()
+    if failed:
+        raise GateFailed(f"check {failed['check_name']} failed with result {failed['result']}")
+
+
 def sql_checks_fail_fast(spark, checks: Sequence[tuple[str, str]], raise_on_failure: bool = False
                          ) -> DataFrame:
     """Run named scalar SQL checks in order, stopping at the first result above 0.

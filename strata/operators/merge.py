@@ -139,16 +139,12 @@ def upsert_latest(existing: DataFrame | None, incoming: DataFrame, keys: Sequenc
     """One row per key: the newest ``updated_at``; ties keep the row that came first.
 
     ``arrival`` orders rows that tie (for instance batch, then change id);
-    existing rows come before every incoming one. NULL keys are dropped. The
+    existing rows come before every incoming one. NULL is a key like any other. The
     result does not depend on how often the same batch is folded in.
     """
     rows = incoming.withColumn("_existing", F.lit(1))
     if existing is not None:
         rows = existing.withColumn("_existing", F.lit(0)).unionByName(
             rows, allowMissingColumns=True)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    rows = rows.where(not_null)
     order = [*descending(rows, updated_at), F.col("_existing"), *[F.col(c) for c in arrival]]
     return first_per_key(rows, keys, order).drop("_existing")

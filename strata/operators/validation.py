@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import clock
 from strata.functions.parsing import is_blank, parse_date_ymd, parse_double_strict
 
 RAW_CLAIM_COLUMNS = (
@@ -117,7 +118,7 @@ QUARANTINE_COLUMNS = (
 def quarantine_rows(tagged: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Rejected rows: policy id first, raw and parsed values, reason and run stamp."""
     return (tagged.where(F.col("quarantine_reason").isNotNull())
-            .withColumn("quarantined_at", F.lit(run_ts).cast("timestamp_ntz"))
+            .withColumn("quarantined_at", clock(run_ts))
             .select(*QUARANTINE_COLUMNS))
 
 
@@ -163,20 +164,20 @@ def quarantine_all_matches(typed: DataFrame, policies: DataFrame, as_of: dt.date
     )
     return exploded.select(
         *typed.columns,
-        F.lit(run_ts).cast("timestamp_ntz").alias("quarantined_at"),
+        clock(run_ts).alias("quarantined_at"),
         "quarantine_reason",
     )
 
 
 def remove_quarantined(typed: DataFrame, quarantine: DataFrame, key: str = "claim_id") -> DataFrame:
     """Rows whose key was never quarantined; NULL keys always stay."""
-    return typed.join(quarantine.select(key).where(F.col(key).isNotNull()).distinct(),
+    return typed.join(quarantine.select(key).where(F.col(key).isNotNull()),
                       key, "left_anti")
 
 
 def quarantined_rows(typed: DataFrame, quarantine: DataFrame, key: str = "claim_id") -> DataFrame:
     """Rows whose key was quarantined (what a cleanup deletes); NULL keys never match."""
-    return typed.join(quarantine.select(key).where(F.col(key).isNotNull()).distinct(),
+    return typed.join(quarantine.select(key).where(F.col(key).isNotNull()),
                       key, "left_semi")
 
 

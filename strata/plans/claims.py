@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import month_start
+from strata.functions.dates import clock, month_start
 from strata.lake import Lake
 from strata.operators import gates
 from strata.operators.quality import QualityChecker
@@ -53,7 +53,7 @@ def claims_transform(claims: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.year(date).alias("claim_year"),
         (amount > F.lit(10000)).alias("is_high_value"),
         "created_at", "loaded_at",
-        F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"),
+        clock(run_ts).alias("processed_at"),
     )
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import month_start
+from strata.functions.dates import clock, month_start
 from strata.functions.parsing import is_blank
 from strata.lake import Lake
 from strata.operators.dedupe import latest_per_key
@@ -76,7 +76,7 @@ def update_claims_fact(lake: Lake, staged: DataFrame, policies: DataFrame, custo
     """
     visible = staged.where(F.col("loaded_at").isNotNull())
     if visible_before is not None:
-        visible = visible.where(F.col("loaded_at") < F.lit(visible_before).cast("timestamp_ntz"))
+        visible = visible.where(F.col("loaded_at") < clock(visible_before))
     current = lake.read(table) if lake.exists(table) else None
     taken = incremental_filter(visible, current)
     keyed = latest_per_key(taken.where(F.col("claim_id").isNotNull()), ["claim_id"], "loaded_at")
@@ -125,9 +125,11 @@ def load_daily_claims(lake: Lake, raw_claims: DataFrame, manifest: DataFrame,
     """Merge every pending day's claims into the target through a staging table.
 
     Days apply in ascending order: a known claim id updates status, amount and
-    load time; a new id inserts the whole row. Pending days are those after the
-    last day recorded in ``<target>_days``, so a rerun changes nothing. The days
-    are folded in one pass that equals applying them one by one.
+    load time; a new id inserts the whole row. Pending days are those
+    not recorded in ``<target>_days``, so a rerun changes nothing. The days are
+    folded in one pass that equals applying them one by one. When a day arrives
+    after later ones were loaded, its claims are folded again from all their
+    days, so the table is the same as if the days had come in order.
 
     The target is partitioned by the claims' created month, which an update
     never changes, so a load rewrites only the months holding its claims. The
@@ -135,18 +137,24 @@ def load_daily_claims(lake: Lake, raw_claims: DataFrame, manifest: DataFrame,
     empty. Staging is emptied afterwards.
     """
     with tracked_run(lake, "daily_claims_load") as metrics:
-        batches = daily_claims_batches(raw_claims, manifest)
+        batches, again = daily_claims_batches(raw_claims, manifest), False
         ledger = f"{target}_days"
         if lake.exists(ledger):
-            done = lake.read(ledger).agg(F.max("file_date")).first()[0]
-            if done is not None:
-                batches = batches.where(F.col("file_date") > F.lit(done))
+            loaded = lake.read(ledger)
+            pending = batches.join(loaded, "file_date", "left_anti")
+            newest, first = (df.agg(f("file_date")).first()[0]
+                             for df, f in ((loaded, F.max), (pending, F.min)))
+            again = None not in (newest, first) and first < newest
+            batches = (batches.join(pending.select("claim_id"), "claim_id", "left_semi") if again
+                       else pending)
         lake.publish(staging, batches)
         staged = lake.read(staging)
         days = staged.select("file_date").distinct()
+        if lake.exists(ledger):
+            days = days.join(lake.read(ledger), "file_date", "left_anti")
         metrics["staged_rows"] = staged.count()
         if metrics["staged_rows"]:
-            _merge_days(lake, staged, target, raw_claims.select(*RAW_COLUMNS).schema)
+            _merge_days(lake, staged, target, raw_claims.select(*RAW_COLUMNS).schema, again)
             lake.append(ledger, days)
         lake.truncate(staging)
         if not lake.exists(target):
@@ -159,7 +167,8 @@ def _created_month(created_at: str = "created_at"):
     return F.when(month != "", month).otherwise(F.lit("unknown"))
 
 
-def _merge_days(lake: Lake, staged: DataFrame, target: str, schema) -> None:
+def _merge_days(lake: Lake, staged: DataFrame, target: str, schema, again: bool) -> None:
+    """Fold the staged days into the target, or ``again`` from all days of their claims."""
     if not lake.exists(target):
         empty = lake.spark.createDataFrame([], schema)
         merged = fold_column_merges(empty, staged, ["claim_id"], "file_date", DAILY_UPDATE,
@@ -174,6 +183,8 @@ def _merge_days(lake: Lake, staged: DataFrame, target: str, schema) -> None:
     touched = sorted({r[0] for r in existing.select(CREATED_KEY).union(
         staged.select(_created_month().alias(CREATED_KEY))).distinct().collect()})
     scope = current.where(F.col(CREATED_KEY).isin(touched)).select(*RAW_COLUMNS)
+    if again:
+        scope = scope.join(keys, "claim_id", "left_anti")
     merged = fold_column_merges(scope, staged, ["claim_id"], "file_date", DAILY_UPDATE,
                                 RAW_COLUMNS).withColumn(CREATED_KEY, _created_month())
     others = {p.split("=", 1)[1] for p in lake.partitions(target)} - set(touched)

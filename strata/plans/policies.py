@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.dates import clock
 from strata.lake import Lake
 from strata.operators import history
 from strata.operators.dedupe import descending, first_per_key
@@ -155,7 +156,7 @@ def version_as_of_job(spark: SparkSession, folder: str, batch_id: int = 45) -> D
     feed = _feed(spark, folder)
     snap = policy_snapshot_history_job(spark, folder)
     at = stamp_of(feed, batch_id).first()[0]
-    return history.as_of(snap, F.lit(at).cast("timestamp_ntz")).select(
+    return history.as_of(snap, clock(at)).select(
         *SNAPSHOT_COLUMNS, "valid_from")
 
 
@@ -172,7 +173,7 @@ def expire_history_job(spark: SparkSession, folder: str,
     snap = policy_snapshot_history_job(spark, folder)
     last = feed.agg(F.max("batch_id")).first()[0]
     stamp = stamp_of(feed, last).first()[0]
-    cutoff = F.lit(stamp - retention).cast("timestamp_ntz")
+    cutoff = clock(stamp - retention)
     return history.expire_history(snap, cutoff)
 
 
@@ -191,7 +192,7 @@ def upsert_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Latest state per policy over every extract; ties keep the earlier row."""
     feed = _feed(spark, folder)
     latest = upsert_latest(None, feed, ["policy_id"], "updated_at", ["batch_id", "change_id"])
-    return latest.orderBy("policy_id")
+    return latest.orderBy(F.col("policy_id").asc_nulls_first())
 
 
 def add_columns_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
 -- Latest extract row per policy: newest update time, ties to the earlier batch and change.
 SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY policy_id ORDER BY updated_at DESC, batch_id, change_id) AS _rn
-  FROM policy_feed WHERE policy_id IS NOT NULL) x WHERE _rn = 1
+  FROM policy_feed) x WHERE _rn = 1

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.dates import month_start
+from strata.functions.dates import clock, month_start
 from strata.functions.money import exact_mean, ratio_rounded
 from strata.functions.parsing import (
     parse_bigint_digits,
@@ -188,7 +188,7 @@ def loss_preview(dim: DataFrame, n: int = 20) -> DataFrame:
 
 def orphan_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Claims whose policy id matches no policy; NULL ids always qualify."""
-    keys = policies.select("policy_id").where(F.col("policy_id").isNotNull()).distinct()
+    keys = policies.select("policy_id").where(F.col("policy_id").isNotNull())
     return claims.join(keys, "policy_id", "left_anti").select(
         "claim_id", "policy_id", "claim_amount", "loaded_at")
 
@@ -204,7 +204,7 @@ def incremental_filter(source: DataFrame, target: DataFrame | None,
     high = None if target is None else target.agg(F.max(column)).first()[0]
     if high is None:
         return source
-    return source.where(F.col(column) > F.lit(high))
+    return source.where(F.col(column) > (clock(high) if isinstance(high, dt.datetime) else F.lit(high)))
 
 
 # ---------------------------------------------------------------- data tests
@@ -315,7 +315,7 @@ def incremental_filter_job(spark, folder: str,
                            target_before: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
     """Staged claims newer than a target holding the claims loaded before ``target_before``."""
     staged = stg_claims_job(spark, folder)
-    target = staged.where(F.col("loaded_at") < F.lit(target_before))
+    target = staged.where(F.col("loaded_at") < clock(target_before))
     return incremental_filter(staged, target)
 
 

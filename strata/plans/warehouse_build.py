@@ -9,7 +9,6 @@ post-checks on the fact, which fail the run after their report is written.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,16 +175,27 @@ def marts_threshold_checks_job(spark: SparkSession, folder: str, lake: Lake | No
     return lake.read("post_checks")
 
 
-def sql_checks_fail_fast_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Scalar SQL checks on the policy dimension, stopping at the first failure."""
-    dim = W.dim_policies_job(spark, folder)
-    view = f"dim_policies_checked_{uuid.uuid4().hex[:8]}"
-    dim.createOrReplaceTempView(view)
-    return gates.sql_checks_fail_fast(spark, [
+def sql_checks_fail_fast_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Scalar SQL checks on the stored policy dimension, stopping at the first failure.
+
+    The report is stored first; a check that finds a problem then fails the run,
+    which is recorded with the check's name.
+    """
+    lake = lake or Lake.scoped(spark, "sql_checks")
+    lake.publish("dim_policies", W.dim_policies_job(spark, folder))
+    view = lake.qualified("dim_policies")
+    checks = [
         ("target_is_empty", f"SELECT CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END FROM {view}"),
         ("null_policy_id", f"SELECT COUNT(*) FROM {view} WHERE policy_id IS NULL"),
         ("negative_loss_ratio", f"SELECT COUNT(*) FROM {view} WHERE loss_ratio < 0"),
-    ])
+    ]
+    try:
+        with tracked_run(lake, "sql_checks"):
+            lake.publish("sql_checks", gates.sql_checks_fail_fast(spark, checks))
+            gates.enforce_sql_checks(lake.read("sql_checks"))
+    except gates.GateFailed as failure:
+        log.warning("check failed: %s", failure)
+    return lake.read("sql_checks")
 
 
 def quarantine_all_matches_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
@@ -238,7 +248,8 @@ def expect_or_fail_job(spark: SparkSession, folder: str, lake: Lake | None = Non
     if not lake.exists("stg_claims"):
         lake.publish("stg_claims", spark.createDataFrame([], claims.schema))
     try:
-        expect_or_fail(claims, [Expectation("valid_claim_id", F.col("claim_id").isNotNull())])
+        with tracked_run(lake, "expect_or_fail"):
+            expect_or_fail(claims, [Expectation("valid_claim_id", F.col("claim_id").isNotNull())])
     except ExpectationFailed as failure:
         # Nothing is published: the stored table stays as it was.
         log.warning("load aborted: %s", failure)

@@ -28,6 +28,7 @@ def bulk_load_parquet(lake: Lake, prefix: str, table: str,
               .option("pathGlobFilter", "*.parquet").parquet(prefix))
     rows = (spark.readStream.schema(sample.schema)
             .option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+            .option("maxFileAge", "36500d")  # late copies of old files count too
             .parquet(prefix))
     if columns:
         rows = rows.select(*columns)

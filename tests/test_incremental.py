@@ -137,6 +137,32 @@ def test_daily_load_runs_and_partitions(spark, scratch):
     assert locations(steps, "claims") == second and bag(again.collect()) == bag(full.collect())
 
 
+def test_late_day_gives_the_same_claims(spark, scratch):
+    from strata.lake import Lake
+    from strata.plans.incremental import load_daily_claims
+
+    raw, manifest = landed(spark)
+    full = load_daily_claims(Lake.scoped(spark, "days_in_order", base=scratch), raw, manifest)
+    late = Lake.scoped(spark, "day_late", base=scratch)
+    load_daily_claims(late, raw, manifest.where("path not like '%2024-01-01%'"))
+    assert bag(load_daily_claims(late, raw, manifest).collect()) == bag(full.collect())
+
+
+def test_clock_ignores_the_planning_machines_zone(spark, monkeypatch):
+    import time
+
+    from strata.functions.dates import clock
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        shown = spark.range(1).select(clock(dt.datetime(2025, 7, 1, 6, 30)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert shown == "2025-07-01 06:30:00"
+
+
 def test_warehouse_rerun_replaces_its_quarantine_partition(spark, data_root, scratch):
     import os
 

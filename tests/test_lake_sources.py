@@ -205,12 +205,15 @@ def test_evolving_ingest_widens_between_runs(spark, lake):
     first = run_evolving_ingest(spark, landing, bronze, ckpt, log)
     assert first.fieldNames() == ["amount", "transaction_id"]
     land("2.json", [{"transaction_id": "T2", "amount": 2.5, "source_bank": "b"}])
-    second = run_evolving_ingest(spark, landing, bronze, ckpt, log, recent_files=1)
+    os.utime(os.path.join(landing, "2.json"), (1, 1))  # older than all the others
+    for n in range(3, 8):
+        land(f"{n}.json", [{"transaction_id": f"T{n}"}])
+    second = run_evolving_ingest(spark, landing, bronze, ckpt, log)
     assert second.fieldNames() == ["amount", "transaction_id", "source_bank"]
     assert second["amount"].dataType == T.StringType()
     assert stored_schema(spark, log) == second
     rows = sorted((r.transaction_id, r.amount, r.source_bank) for r in read_bronze(spark, bronze).collect())
-    assert rows == [("T1", "1", None), ("T2", "2.5", "b")]
+    assert rows == [("T1", "1", None), ("T2", "2.5", "b"), *[(f"T{n}", None, None) for n in range(3, 8)]]
 
 
 def test_replace_partitions_with_numeric_looking_values(spark, lake):

@@ -86,19 +86,21 @@ def test_fold_equals_sequential_merges(spark):
     assert bag(folded.collect()) == bag([("A", 1, "x3", 0), ("B", 1, "y2", 1), ("C", 3, "z3", 3)])
 
 
-def test_upsert_latest_ties_keep_existing(spark):
-    existing = spark.createDataFrame([(1, 10, "2024-01-01T00:00:00"), (2, 20, "2024-01-01T00:00:00")],
-                                     "id bigint, value bigint, updated_at string").withColumn(
-        "updated_at", F.col("updated_at").cast("timestamp_ntz"))
-    incoming = spark.createDataFrame([(2, 25, "2024-01-02T00:00:00"), (3, 30, "2024-01-02T00:00:00"),
-                                      (1, 11, "2024-01-01T00:00:00")],
-                                     "id bigint, value bigint, updated_at string").withColumn(
-        "updated_at", F.col("updated_at").cast("timestamp_ntz"))
-    once = upsert_latest(existing, incoming, ["id"], "updated_at", [])
-    got = sorted((r.id, r.value) for r in once.collect())
-    assert got == [(1, 10), (2, 25), (3, 30)]
-    again = upsert_latest(once, incoming, ["id"], "updated_at", [])
-    assert sorted((r.id, r.value) for r in again.collect()) == got
+def test_upsert_latest_keeps_newest_then_first(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "name string, seen_at string, origin string").withColumn(
+            "seen_at", F.col("seen_at").cast("timestamp_ntz"))
+
+    stored = rows(("tie", "2025-05-05 12:00:00", "stored"), ("newer", "2025-05-05 12:00:00", "stored"),
+                  ("older", "2025-05-05 12:00:00", "stored"))
+    incoming = rows(("tie", "2025-05-05 12:00:00", "incoming"), ("newer", "2025-05-05 12:00:01", "incoming"),
+                    ("older", "2025-05-05 11:59:59", "incoming"), (None, "2025-01-01 00:00:00", "incoming"),
+                    (None, "2025-01-02 00:00:00", "latest"))
+    once = upsert_latest(stored, incoming, ["name"], "seen_at", ["origin"])
+    expected = {"tie": "stored", "newer": "incoming", "older": "stored", None: "latest"}
+    assert {r.name: r.origin for r in once.collect()} == expected and once.count() == 4
+    twice = upsert_latest(once, incoming, ["name"], "seen_at", ["origin"])
+    assert {r.name: r.origin for r in twice.collect()} == expected
 
 
 def test_batch_rows_pick(spark, feed):
