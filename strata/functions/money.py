@@ -83,6 +83,5 @@ def rounded_mean(c: Column | str, places: int = 2) -> Column:
 
 
 def cents_to_dollars(c: Column | str, scale: int = 2) -> Column:
-    """Integer cents to dollars rounded to ``scale`` places, as a decimal."""
-    c = _col(c)
-    return F.round(c.cast("decimal(38,0)") / F.lit(100), scale)
+    """Cents, also fractions of them, to dollars rounded half away from zero, as a decimal."""
+    return F.round(_col(c).cast("decimal(30,4)") / F.lit(100), scale)

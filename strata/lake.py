@@ -14,7 +14,7 @@ import re
 import time
 import uuid
 from urllib.parse import unquote
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -45,7 +45,7 @@ def _partition_spec(path: str) -> str:
     return f"PARTITION ({inner})"
 
 
-def _new_version_id() -> str:
+def new_version_id() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -56,6 +56,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_db'")
 
     @classmethod
@@ -108,7 +109,8 @@ class Lake:
         before :meth:`switch` makes them current; an unswitched version is
         never read by anyone else.
         """
-        path = self.location(table, _new_version_id())
+        path = self.location(table, new_version_id())
+        self._written[path] = table
         out = df.coalesce(max_files) if max_files else df
         if partition_by and not max_files:
             # Even files per partition value: AQE splits hot values, merges small ones.
@@ -163,7 +165,7 @@ class Lake:
         bad = [v for v in touched if not _SAFE_VALUE.match(v)]
         if bad:
             raise ValueError(f"partition values must be plain text, got {bad[:3]}")
-        path = self.location(table, _new_version_id())
+        path = self.location(table, new_version_id())
         (rows.hint("rebalance", column).write.mode("errorifexists").partitionBy(column)
          .parquet(path))
         # Read back with the rows' schema: no type inference on the partition values.
@@ -175,12 +177,14 @@ class Lake:
         def spec(value: str) -> str:
             return f"PARTITION (`{column}` = '{value}')"
 
-        for value in sorted(written & present & set(touched)):
-            self.spark.sql(f"ALTER TABLE {q} {spec(value)} SET LOCATION '{path}/{column}={value}'")
+        # New partitions come first and the others in the order given, so a run that
+        # stops in between leaves rows that move to a later partition twice, never nowhere.
         added = sorted((written & set(touched)) - present)
         if added:
             self.spark.sql(f"ALTER TABLE {q} ADD " + " ".join(
                 f"{spec(v)} LOCATION '{path}/{column}={v}'" for v in added))
+        for value in [v for v in touched if v in written and v in present]:
+            self.spark.sql(f"ALTER TABLE {q} {spec(value)} SET LOCATION '{path}/{column}={value}'")
         dropped = sorted((present & set(touched)) - written)
         if dropped:
             self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS " + ", ".join(spec(v) for v in dropped))
@@ -198,6 +202,14 @@ class Lake:
         df.write.mode("append").format("parquet").save(self.current_location(table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
+    def discard(self, tables: Collection[str], keep: Collection[str]) -> None:
+        """Delete the version folders of ``tables`` that this object wrote, except ``keep``."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in [p for p, t in self._written.items() if t in tables and p not in keep]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            del self._written[path]
+
     def truncate(self, table: str) -> None:
         """Switch ``table`` to a new, empty version with the same columns."""
         current = self.read(table)

@@ -72,6 +72,16 @@ def advance_snapshot(snapshot: DataFrame | None, batches: DataFrame, key: str,
     return new_snapshot
 
 
+def undo_after(snapshot: DataFrame, stamp: Column) -> DataFrame:
+    """The snapshot as it was at ``stamp``: later versions go, those closed later reopen.
+
+    A version stored both open and closed, as between two steps of a write, is kept once.
+    """
+    return (snapshot.where(F.col("valid_from") <= stamp)
+            .withColumn("valid_to", F.when(F.col("valid_to") <= stamp, F.col("valid_to")))
+            .distinct())
+
+
 def as_of(snapshot: DataFrame, at: Column) -> DataFrame:
     """The versions valid at ``at``: ``valid_from <= at < valid_to`` (open rows included)."""
     return snapshot.where((F.col("valid_from") <= at)

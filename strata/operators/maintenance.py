@@ -49,13 +49,22 @@ def compact(lake: Lake, table: str, max_files: int) -> str:
     return lake.publish(table, lake.read(table), max_files=max_files)
 
 
-def cluster_rewrite(df: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
-    """Range-partition on ``keys`` and sort within each partition.
+def cluster_rewrite(df: DataFrame, keys: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Range-partition on the leading key and sort each partition by all ``keys``.
 
-    Each output file then holds a contiguous, non-overlapping range of the
-    leading key, sorted by all keys, so scans with predicates on them skip
-    files by their min/max statistics. The range bounds are sampled from the
-    composite key, so one hot leading value spreads over several files.
+    Each output file then holds a range of the leading key that no other file
+    holds, so scans with predicates on it skip files by their statistics. The
+    number of files follows from the number of rows. Only a value with more rows
+    than a file should hold is cut further, by the other keys and the row's hash.
     """
-    cols = [F.col(k) for k in keys]
-    return df.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
+    lead, *rest = keys
+    counts = df.groupBy(lead).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    files = max(1, -(-total // rows_per_file))
+    # At most one hot value for each file, so this side is small enough to broadcast.
+    hot = counts.where(F.col("count") > rows_per_file).select(
+        F.col(lead).alias("_lead"), F.lit(True).alias("_hot"))
+    marked = df.join(F.broadcast(hot), F.col(lead).eqNullSafe(F.col("_lead")), "left")
+    cuts = [F.when(F.col("_hot"), c) for c in (*map(F.col, rest), F.xxhash64(*df.columns))]
+    return (marked.repartitionByRange(files, F.col(lead), *cuts)
+            .sortWithinPartitions(*keys).select(*df.columns))

@@ -81,9 +81,15 @@ def tag_first_match(raw: DataFrame, as_of: dt.date, keep: Sequence[str] = ()) ->
 
 
 def known_keys(ref: DataFrame, ref_col: str, key: str) -> DataFrame:
-    """Distinct reference keys under the name ``key`` with a ``_known`` marker."""
-    return (ref.select(F.col(ref_col).alias(key)).where(F.col(key).isNotNull())
-            .distinct().withColumn("_known", F.lit(True)))
+    """Distinct reference keys under the name ``key`` with a ``_known`` marker.
+
+    The keys are made distinct together with their hash. That leaves them
+    partitioned by more than the key, so a join on the key shuffles them once more,
+    and only a join fed by a shuffle on both sides is split at a hot key.
+    """
+    keys = ref.select(F.col(ref_col).alias(key)).where(F.col(key).isNotNull())
+    return (keys.withColumn("_hash", F.xxhash64(key)).distinct()
+            .select(key, F.lit(True).alias("_known")))
 
 
 def tag_with_orphans(raw: DataFrame, as_of: dt.date, policies: DataFrame | None,

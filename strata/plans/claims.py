@@ -97,22 +97,24 @@ def claims_checker(processed: DataFrame, raw: DataFrame, policies: DataFrame | N
 
 def run_claims_job(spark: SparkSession, landed: str, lake: Lake, params: RunParams,
                    policies: DataFrame | None = None, run_id: str | None = None,
-                   partition_by: tuple[str, ...] = ()) -> dict:
+                   partition_by: tuple[str, ...] = (), multiline: bool = False) -> dict:
     """Run the claims job end to end and return its metrics and gate verdict.
 
     Writes ``claims_quarantine`` (always, also when empty), then, if the gate
     passes, stages ``claims_processed``, runs the checker suite on the staged
     files and switches readers to them. Every step is recorded in
-    ``run_events``.
+    ``run_events``. ``multiline`` allows line breaks inside quoted fields.
     """
     tracker = RunTracker(lake, "claims_job", run_id)
     tracker.start()
     try:
         # Parse the landed CSV once into a Parquet bronze version; every later
         # pass reads only the columns it needs from it.
-        lake.publish("claims_landed", scan_claims_csv(spark, landed))
+        lake.publish("claims_landed", scan_claims_csv(spark, landed, multiline, keep_empty=True))
         raw = lake.read("claims_landed")
-        tagged = tag_with_orphans(raw, params.as_of, policies)
+        # Rejected and clean rows are both read from the stored tags: one join.
+        lake.publish("claims_tagged", tag_with_orphans(raw, params.as_of, policies))
+        tagged = lake.read("claims_tagged")
         lake.publish("claims_quarantine", quarantine_rows(tagged, params.run_ts))
         # Counts come from the written tables, not from accumulators, so retried
         # tasks or stages after an executor loss cannot count a row twice.
@@ -161,8 +163,9 @@ def _tagged(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_split_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Write the quarantine (even when empty) and return it; clean rows stay beside it."""
     params = RunParams.from_session(spark)
-    tagged = _tagged(spark, folder)
     lake = lake or Lake.scoped(spark, "quarantine_split")
+    lake.publish("claims_tagged", _tagged(spark, folder))
+    tagged = lake.read("claims_tagged")
     lake.publish("claims_quarantine", quarantine_rows(tagged, params.run_ts))
     lake.publish("claims_clean", clean_rows(tagged))
     return lake.read("claims_quarantine")

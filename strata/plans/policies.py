@@ -53,14 +53,17 @@ def snapshot_policies(lake: Lake, feed: DataFrame, table: str = "policy_snapshot
 
     The table is partitioned by the month a version was closed, with ``open``
     for current versions. Closed versions never change, so a run reads only
-    the ``open`` partition and rewrites it together with the months in which
-    it closes versions; older history is neither read nor rewritten.
+    the ``open`` partition and the months since the last applied batch, and
+    rewrites them together with the months in which it closes versions; older
+    history is neither read nor rewritten.
+
+    The ledger is written last. What a run that stopped before it left in the
+    table lies after the last applied batch and is undone first.
     """
     ledger = f"{table}_batches"
-    pending = feed
+    pending, high, last = feed, None, None
     if lake.exists(ledger):
-        done = lake.read(ledger)
-        high = done.agg(F.max("batch_id")).first()[0]
+        high, last = lake.read(ledger).agg(F.max("batch_id"), F.max("stamp")).first()
         if high is not None:
             pending = feed.where(F.col("batch_id") > F.lit(high))
     stamps = history.batch_stamps(pending, "batch_id", "loaded_at")
@@ -68,11 +71,15 @@ def snapshot_policies(lake: Lake, feed: DataFrame, table: str = "policy_snapshot
         if lake.exists(table):
             return lake.read(table).drop(CLOSED_KEY)
         return lake.spark.createDataFrame([], _snapshot_schema(feed))
-    current = lake.read(table) if lake.exists(table) else None
-    open_rows = None if current is None else current.where(
-        F.col(CLOSED_KEY) == OPEN).drop(CLOSED_KEY)
+    # Without an applied batch, a stored table is what a stopped first run left.
+    current = lake.read(table) if high is not None and lake.exists(table) else None
+    recent, since = None, f"{last:%Y-%m}" if last else ""
+    if current is not None:
+        # "open" sorts after every month.
+        recent = current.where(F.col(CLOSED_KEY) >= since).drop(CLOSED_KEY)
+        recent = history.undo_after(recent, clock(last)) if last else recent
     advanced = history.advance_snapshot(
-        open_rows, pending, key="policy_id", tracked=TRACKED, columns=SNAPSHOT_COLUMNS,
+        recent, pending, key="policy_id", tracked=TRACKED, columns=SNAPSHOT_COLUMNS,
         batch_col="batch_id", updated_col="updated_at", tie_col="change_id",
         loaded_col="loaded_at")
     keyed = advanced.withColumn(
@@ -81,10 +88,13 @@ def snapshot_policies(lake: Lake, feed: DataFrame, table: str = "policy_snapshot
         lake.publish(table, keyed, partition_by=(CLOSED_KEY,))
     else:
         staged = lake.stage(f"{table}_advanced", keyed).read()
-        touched = sorted({OPEN} | {r[0] for r in staged.select(CLOSED_KEY).distinct().collect()})
-        closed_before = current.where(F.col(CLOSED_KEY).isin(touched) & (F.col(CLOSED_KEY) != OPEN))
-        lake.replace_partitions(table, closed_before.unionByName(staged), CLOSED_KEY, touched)
-    lake.append(ledger, stamps.select(F.col("batch_id"), F.col("_stamp").alias("stamp")))
+        stored = {p.split("=", 1)[1] for p in lake.partitions(table)}
+        touched = sorted({OPEN} | {m for m in stored if m >= since}
+                         | {r[0] for r in staged.select(CLOSED_KEY).distinct().collect()})
+        older = current.where(F.col(CLOSED_KEY).isin(touched) & (F.col(CLOSED_KEY) < since))
+        lake.replace_partitions(table, older.unionByName(staged), CLOSED_KEY, touched)
+    # One file, so that the ledger takes all of the run's batches or none.
+    lake.append(ledger, stamps.select(F.col("batch_id"), F.col("_stamp").alias("stamp")).coalesce(1))
     return lake.read(table).drop(CLOSED_KEY)
 
 
@@ -98,6 +108,23 @@ def stamp_of(feed: DataFrame, batch_id: int) -> DataFrame:
     return feed.where(F.col("batch_id") == batch_id).agg(F.min("loaded_at").alias("_t"))
 
 
+def claims_with_policy_history(claims: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Each claim with its policy's status and premium as they stood on the claim date.
+
+    At most one version of a policy is in force at a time, so no claim repeats. A
+    claim without a version in force (no policy, no date, or too early) keeps NULLs.
+    """
+    start = F.col("claim_date").cast("timestamp_ntz")
+    versions = snapshot.select(
+        F.col("policy_id").alias("_policy"), F.col("status").alias("policy_status"),
+        "premium_amount", "valid_from", "valid_to")
+    in_force = ((F.col("policy_id") == F.col("_policy")) & (F.col("valid_from") <= start)
+                & (F.col("valid_to").isNull() | (F.col("valid_to") > start)))
+    return claims.join(versions, in_force, "left").select(
+        "claim_id", "policy_id", "claim_date", "claim_amount", "policy_status", "premium_amount",
+        "valid_from")
+
+
 # ------------------------------------------------------------ merges
 
 def merge_extract_if_premium_changed(target: DataFrame, feed: DataFrame, batch_id: int) -> DataFrame:
@@ -152,6 +179,11 @@ def policy_snapshot_history_job(spark: SparkSession, folder: str, lake: Lake | N
     return snapshot_policies(lake, _feed(spark, folder))
 
 
+def claims_with_policy_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    claims = stg_claims(typed_claims(read_table(spark, folder, "raw_claims")))
+    return claims_with_policy_history(claims, policy_snapshot_history_job(spark, folder))
+
+
 def version_as_of_job(spark: SparkSession, folder: str, batch_id: int = 45) -> DataFrame:
     feed = _feed(spark, folder)
     snap = policy_snapshot_history_job(spark, folder)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import clock, month_start
-from strata.functions.money import exact_mean, ratio_rounded
+from strata.functions.money import cents_to_dollars, exact_mean, ratio_rounded
 from strata.functions.parsing import (
     parse_bigint_digits,
     parse_date_ymd,
@@ -251,6 +251,13 @@ def stg_claims_job(spark, folder: str) -> DataFrame:
     return stg_claims(typed_claims(read_table(spark, folder, "raw_claims")))
 
 
+def cents_to_dollars_job(spark, folder: str) -> DataFrame:
+    """The staged claims' amounts, taken as cents, in dollars."""
+    return stg_claims_job(spark, folder).select(
+        "claim_id", F.col("claim_amount").alias("amount_cents"),
+        cents_to_dollars("claim_amount").cast("decimal(12,2)").alias("amount_dollars"))
+
+
 def stg_policies_job(spark, folder: str) -> DataFrame:
     return stg_policies(read_table(spark, folder, "raw_policies"))
 
@@ -329,11 +336,12 @@ def compact_files_job(spark, folder: str, lake: Lake | None = None, max_files: i
     return lake.read("raw_claims")
 
 
-def cluster_rewrite_job(spark, folder: str, lake: Lake | None = None, files: int = 8) -> DataFrame:
+def cluster_rewrite_job(spark, folder: str, lake: Lake | None = None,
+                        rows_per_file: int = 2_000_000) -> DataFrame:
     """Rewrite the staged claims clustered by policy and claim date."""
     from strata.operators.maintenance import cluster_rewrite
 
     lake = lake or Lake.scoped(spark, "cluster")
     lake.publish("stg_claims", cluster_rewrite(stg_claims_job(spark, folder),
-                                               ["policy_id", "claim_date"], files))
+                                               ["policy_id", "claim_date"], rows_per_file))
     return lake.read("stg_claims")

@@ -31,6 +31,7 @@ from strata.operators.validation import (
 from strata.plans import warehouse as W
 from strata.plans.policies import snapshot_policies
 from strata.plans.runlog import tracked_run
+from strata.plans.views import store_staging_views
 from strata.session import RunParams
 from strata.sources.tables import read_table
 
@@ -59,22 +60,24 @@ def fact_post_checks(fact: DataFrame) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str, lake: Lake, params: RunParams,
-                    run_id: str = "manual") -> DataFrame | None:
+                    run_id: str = "manual", volume_bounds=VOLUME_BOUNDS) -> DataFrame | None:
     """Run the build; returns the post-check report, or ``None`` when there is nothing new.
 
+    ``volume_bounds`` lists each raw table with its smallest and largest row count.
+
     The run is recorded in the lake's ``run_events`` (failed when a gate stops it).
     """
     with tracked_run(lake, "warehouse_build", f"warehouse_build_{run_id}") as metrics:
-        return _build(spark, folder, lake, params, run_id, metrics)
+        return _build(spark, folder, lake, params, run_id, volume_bounds, metrics)
 
 
 def _build(spark: SparkSession, folder: str, lake: Lake, params: RunParams, run_id: str,
-           metrics: dict) -> DataFrame | None:
+           volume_bounds, metrics: dict) -> DataFrame | None:
     probe = gates.recent_rows_probe(raw_sources(spark, folder), params.as_of_ts)
     if not probe.first()["proceed"]:
         return None
     bounds = gates.source_volume_bounds([VolumeBound(n, read_table(spark, folder, n), lo, hi)
-                                         for n, lo, hi in VOLUME_BOUNDS])
+                                         for n, lo, hi in volume_bounds])
     gates.enforce_volume_bounds(bounds)
 
     raw_policies = read_table(spark, folder, "raw_policies")
@@ -90,14 +93,12 @@ def _build(spark: SparkSession, folder: str, lake: Lake, params: RunParams, run_
         lake.publish("claims_quarantine", quarantine, partition_by=("run_id",))
     run_quarantine = lake.read("claims_quarantine").where(F.col("run_id") == run_id)
     metrics["quarantined_rows"] = run_quarantine.count()
-    kept = remove_quarantined(typed, run_quarantine)
-
-    claims = W.stg_claims(kept)
-    policies = W.stg_policies(raw_policies)
-    customers = W.stg_customers(read_table(spark, folder, "raw_customers"))
-    for name, view in (("stg_claims", claims), ("stg_policies", policies),
-                       ("stg_customers", customers)):
-        view.createOrReplaceTempView(f"{lake.database}_{name}")
+    # The kept claims are stored once; the views, tests and marts all read them.
+    lake.publish_all({"raw_claims": remove_quarantined(typed, run_quarantine),
+                      "raw_policies": raw_policies,
+                      "raw_customers": read_table(spark, folder, "raw_customers")})
+    store_staging_views(lake)
+    claims, policies, customers = map(lake.read, ("stg_claims", "stg_policies", "stg_customers"))
     snapshot_policies(lake, read_table(spark, folder, "policy_feed"))
 
     tests = W.warehouse_data_tests(claims, policies)

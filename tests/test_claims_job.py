@@ -47,7 +47,7 @@ def test_job_publishes_clean_claims_and_records_the_run(spark, lake):
     assert set(processed) == {"C1", "C2", "C3"}
     assert processed["C1"].claim_type == "collision" and processed["C1"].claim_status == "paid"
     assert processed["C2"].is_high_value and processed["C3"].is_high_value
-    assert processed["C2"].description is None
+    assert processed["C2"].description == "" and processed["C3"].description is None
     reasons = sorted((r.claim_id, r.quarantine_reason) for r in lake.read("claims_quarantine").collect())
     assert reasons == [("B1", "invalid_amount"), ("B2", "orphan_policy")]
     run = run_log_summary(lake.read("run_events")).first()

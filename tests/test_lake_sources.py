@@ -44,12 +44,20 @@ def test_add_columns_once_and_compact(spark, lake):
     assert len(parts) <= 2 and lake.read("d").count() == 100
 
 
-def test_cluster_rewrite_ranges(spark):
-    df = spark.createDataFrame([(f"P{i % 7}", i) for i in range(200)], "p string, d int")
-    out = cluster_rewrite(df, ["p", "d"], 4)
-    bounds = out.rdd.mapPartitions(lambda it: [[(r.p, r.d) for r in it]]).collect()
-    flat = [x for part in bounds for x in part]
-    assert flat == sorted(flat) and len(flat) == 200
+def test_cluster_rewrite_cuts_only_hot_values(spark, lake):
+    rows = [(f"P{i % 40:02}", i) for i in range(400)] + [("P20", 5)] * 300 + [(None, 1)]
+    out = cluster_rewrite(spark.createDataFrame(rows, "p string, d int"), ["p", "d"], 100)
+    lake.publish("clustered", out)
+    files = {}
+    for r in lake.read("clustered").select("p", "d", F.input_file_name().alias("f")).collect():
+        files.setdefault(r.f, []).append((r.p or "", r.d))
+    holders = {}
+    for name, held in files.items():
+        assert held == sorted(held)
+        for p, _ in held:
+            holders.setdefault(p, set()).add(name)
+    assert sum(map(len, files.values())) == len(rows)
+    assert len(files) > 2 and {p for p, f in holders.items() if len(f) > 1} == {"P20"}
 
 
 def test_csv_round_trip_keeps_odd_text(spark, scratch):

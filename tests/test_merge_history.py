@@ -160,3 +160,42 @@ def test_history_queries(spark, feed):
     cutoff = F.lit(dt.datetime(2025, 10, 2, 3)).cast("timestamp_ntz")
     kept = history.expire_history(snap, cutoff)
     assert kept.count() == 4 and kept.where("valid_to is null").count() == 3
+
+
+class Stopped(RuntimeError):
+    pass
+
+
+@pytest.mark.parametrize("step", range(1, 7))
+def test_snapshot_survives_a_stop_after_any_step(spark, feed, lake, monkeypatch, step):
+    """A run stopped after its nth change to the catalog or ledger is repaired by the next one."""
+    snapshot_policies(lake, feed.where("batch_id <= 1"))
+    sql, append, done = lake.spark.sql, lake.append, [0]
+
+    def count(call):
+        def counted(*args, **kwargs):
+            out = call(*args, **kwargs)
+            if call is append or str(args[0]).startswith("ALTER TABLE"):
+                done[0] += 1
+                if done[0] == step:
+                    raise Stopped
+            return out
+        return counted
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(lake.spark), "sql", lambda _, *a, **k: count(sql)(*a, **k))
+        patched.setattr(lake, "append", count(append))
+        try:
+            snapshot_policies(lake, feed)
+        except Stopped:
+            pass
+    lake.spark.sql(f"REFRESH TABLE {lake.qualified('policy_snapshot')}")
+    full = history.advance_snapshot(None, feed, "policy_id", TRACKED, SNAPSHOT_COLUMNS, "batch_id",
+                                    "updated_at", "change_id", "loaded_at")
+    assert bag(snapshot_policies(lake, feed).collect()) == bag(full.collect())
+
+
+def test_first_snapshot_is_rebuilt_when_its_ledger_is_missing(spark, feed, lake):
+    want = bag(snapshot_policies(lake, feed).collect())
+    lake.truncate("policy_snapshot_batches")
+    assert bag(snapshot_policies(lake, feed).collect()) == want

@@ -70,3 +70,49 @@ def test_fused_checks_scan_claims_a_bounded_number_of_times(spark, folder):
     scans = [line for line in text.splitlines() if "FileScan" in line and "raw_claims" in line]
     # One fused aggregate over all single-table checks, one distinct for the policy check.
     assert len(scans) <= 2
+
+
+@pytest.mark.parametrize("name", ["tagging", "all_matches", "orphans", "totals"])
+def test_hot_keys_are_split(spark, lake, name):
+    """Joins on a key that holds most rows are split by adaptive execution."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.operators import validation
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    hot = F.when(F.col("id") % 3 > 0, "P0").otherwise(F.concat(F.lit("P"), F.col("id"))).alias("policy_id")
+    text = [F.sha2(F.concat(F.lit(c), F.col("id")), 256).alias(c)
+            for c in validation.RAW_CLAIM_COLUMNS if c != "policy_id"]
+    lake.publish("claims", spark.range(0, 20000, 1, 16).select(hot, *text))
+    lake.publish("policies", spark.range(0, 20000, 5, 4).select(F.concat(F.lit("P"), F.col("id")).alias("policy_id")))
+    rows, policies_ = lake.read("claims"), lake.read("policies")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        typed = rows.withColumn("claim_amount", F.lit(-1)).withColumn("claim_date", F.lit(dt.date(2025, 1, 1)))
+        if name == "totals":
+            lake.publish("summary", rows.groupBy("policy_id").count())
+        out = {
+            "tagging": lambda: validation.tag_with_orphans(rows, dt.date(2026, 1, 1), policies_),
+            "all_matches": lambda: validation.quarantine_all_matches(
+                typed, policies_, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1)),
+            "orphans": lambda: warehouse.orphan_claims(rows, policies_),
+            "totals": lambda: medallion.transactions_with_customer_totals(
+                rows.select(F.col("claim_id").alias("transaction_id"), F.col("policy_id").alias("customer_id"),
+                            F.lit(1.0).alias("amount_usd"), F.col("claim_status").alias("status")),
+                lake.read("summary").select(F.col("policy_id").alias("customer_id"),
+                                            F.col("count").alias("total_transactions"),
+                                            F.col("count").alias("total_amount_usd"))),
+        }[name]()
+        out.collect()
+        assert "skew=true" in plan_text(out)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
