@@ -36,13 +36,13 @@ class Releases:
         """One row per release, oldest first: its number, time, folders and row counts."""
         if not self.lake.exists(self._log):
             return []
-        return self.lake.read(self._log).orderBy("version").collect()
+        return sorted(self.lake.read(self._log).collect(), key=lambda r: r.version)
 
     def removed(self) -> set[int]:
         """Numbers of the releases that a clean-up removed."""
         if not self.lake.exists(self._gone):
             return set()
-        return {r.version for r in self.lake.read(self._gone).distinct().collect()}
+        return {r.version for r in self.lake.read(self._gone).collect()}
 
     def publish(self, tables: Mapping[str, DataFrame | Staged], published_at: dt.datetime) -> int:
         """Write the tables not yet staged and make all the newest release; returns its number."""
