@@ -5,7 +5,7 @@ block's ancestors, its links and its length says what it costs to take the block
 for content or for boilerplate; these costs are the capacities to the two
 terminals of a graph. Blocks that follow each other or are children of the same
 element are joined by edges that cost something to cut, less the further apart
-they are in the document tree. The minimum cut, found as a maximum flow, labels
+they are in the document tree and the more their evidence differs. The minimum cut, found as a maximum flow, labels
 all blocks at once, so a short paragraph amid an article stays and a long text in a
 side bar goes.
 
@@ -60,9 +60,9 @@ CONTENT_WORDS = frozenset("article content main post entry story body text".spli
 TAG_WEIGHTS = {"nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "button": -9.0, "dialog": -9.0,
                "menu": -9.0, "header": -7.0, "article": 6.0, "main": 4.0, "p": 1.0, "h1": 1.5,
                "h2": 0.5, "h3": 0.5, "pre": 1.0, "blockquote": 1.0}
-BOILERPLATE_WEIGHT, CONTENT_WEIGHT, LINK_WEIGHT, START_WEIGHT = -14.0, 3.0, -3.0, -1.5
+BOILERPLATE_WEIGHT, CONTENT_WEIGHT, LINK_WEIGHT, START_WEIGHT = -14.0, 3.0, -3.0, 0.5
 LENGTH_WEIGHT, LONG_TEXT = 2.0, 200
-ADJACENT, SIBLING = 1.0, 0.5
+ADJACENT, SIBLING, CONTRAST = 1.0, 0.5, 4.0
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
                     re.S)
@@ -74,13 +74,13 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 def _weight(tag: str, attributes: str, inside: float) -> float:
     """The evidence of an element and its ancestors; ``inside`` is that of the ancestors."""
     weight = TAG_WEIGHTS.get(tag, 0.0)
-    if tag == "header" and inside > 0:  # an article's own heading
+    if tag == "header" and inside > START_WEIGHT:  # an article's own heading
         weight = 0.0
     if attributes and tag not in ("body", "html"):
         names = {w.lower() for found in _NAMES.findall(attributes) for w in _WORDS.findall("".join(found))}
         if names & LAYOUT_WORDS:
             names -= BOILERPLATE_WORDS
-        if names & BOILERPLATE_WORDS and not (tag == "article" or inside > 0 and names & {"header", "body"}):
+        if names & BOILERPLATE_WORDS and not (tag == "article" or inside > START_WEIGHT and names & {"header", "body"}):
             weight += BOILERPLATE_WEIGHT
         elif names & CONTENT_WORDS:
             weight += CONTENT_WEIGHT
@@ -157,8 +157,15 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[tuple[int, ...]
     return texts, evidence, places
 
 
-def smoothness(places: list[tuple[int, ...]]) -> list[tuple[int, int, float]]:
-    """Edges between neighbours in the page and between children of the same element."""
+def smoothness(places: list[tuple[int, ...]], evidence: list[float]) -> list[tuple[int, int, float]]:
+    """Edges between neighbours in the page and between children of the same element.
+
+    The more the evidence of two blocks differs, the less it costs to part them, so an
+    advert doesn't take the paragraphs around it along.
+    """
+    def alike(a: int, b: int) -> float:
+        return 1 / (1 + abs(evidence[a] - evidence[b]) / CONTRAST)
+
     edges, last_child = [], {}
     for k, place in enumerate(places):
         before = last_child.get(place[:-1])
@@ -169,9 +176,10 @@ def smoothness(places: list[tuple[int, ...]]) -> list[tuple[int, int, float]]:
                     break
                 shared += 1
             far = len(place) + len(places[k - 1]) - 2 * shared
-            edges.append((k - 1, k, ADJACENT / (1 + far / 2) + SIBLING * (before == k - 1)))
+            near = ADJACENT / (1 + far / 2) + SIBLING * (before == k - 1)
+            edges.append((k - 1, k, near * alike(k - 1, k)))
         if before is not None and before < k - 1:
-            edges.append((before, k, SIBLING))
+            edges.append((before, k, SIBLING * alike(before, k)))
         last_child[place[:-1]] = k
     return edges
 
@@ -180,37 +188,42 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     """Which nodes stay on the source's side when the cheapest edges are cut.
 
     A node with positive evidence hangs on the source by that capacity, one with
-    negative evidence on the sink. Flow is sent along shortest paths until none is left.
+    negative evidence on the sink. Each node of the first kind sends its flow along
+    shortest paths. Once none is left, what it still reaches is on the source's side
+    for good, and later searches pass it by; so long pages take little more time
+    for each block than short ones.
     """
-    n = len(evidence)
-    room: list[dict[int, float]] = [{} for _ in range(n)]
+    room: list[dict[int, float]] = [{} for _ in evidence]
     for a, b, w in edges:
         room[a][b] = room[a].get(b, 0.0) + w
         room[b][a] = room[b].get(a, 0.0) + w
-    left = list(evidence)
-    while True:
-        parent = {k: k for k in range(n) if left[k] > 1e-9}
-        queue, sink = deque(k for k in parent if any(left[j] <= 1e-9 for j in room[k])), None
-        while queue and sink is None:
-            a = queue.popleft()
-            for b, w in room[a].items():
-                if w > 1e-9 and b not in parent:
-                    parent[b] = a
-                    if left[b] < -1e-9:
-                        sink = b
-                        break
-                    queue.append(b)
-        if sink is None:
-            return [k in parent for k in range(n)]
-        path = [sink]
-        while parent[path[-1]] != path[-1]:
-            path.append(parent[path[-1]])
-        flow = min(left[path[-1]], -left[sink], *(room[a][b] for b, a in zip(path, path[1:])))
-        left[path[-1]] -= flow
-        left[sink] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+    left, kept = list(evidence), [False] * len(evidence)
+    for start in range(len(evidence)):
+        while left[start] > 1e-9 and not kept[start]:
+            parent, queue, sink = {start: start}, deque([start]), None
+            while queue and sink is None:
+                a = queue.popleft()
+                for b, w in room[a].items():
+                    if w > 1e-9 and b not in parent and not kept[b]:
+                        parent[b] = a
+                        if left[b] < -1e-9:
+                            sink = b
+                            break
+                        queue.append(b)
+            if sink is None:
+                for k in parent:
+                    kept[k] = True
+                break
+            path = [sink]
+            while path[-1] != start:
+                path.append(parent[path[-1]])
+            flow = min(left[start], -left[sink], *(room[a][b] for b, a in zip(path, path[1:])))
+            left[start] -= flow
+            left[sink] += flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return kept
 
 
 def main_text(page: str | None) -> str:
@@ -218,7 +231,7 @@ def main_text(page: str | None) -> str:
     texts, evidence, places = page_blocks(page or "")
     if not texts:
         return ""
-    content = minimum_cut(evidence, smoothness(places))
+    content = minimum_cut(evidence, smoothness(places, evidence))
     return " ".join(t for t, keep in zip(texts, content) if keep)
 
 

@@ -232,6 +232,25 @@ def test_page_text_without_boilerplate(spark):
     assert found == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize(("page", "expected"), [
+    # Made-up pages without an article element.
+    ("Just text", "Just text"),
+    ("<p>Only this.</p>", "Only this."),
+    ("<p>One.</p><div class='ad'>Buy</div><p>Two.</p><div class='ad'>Buy</div><p>Three.</p>", "One. Two. Three."),
+    ("<div><a href='1'>Home</a> | <a href='2'>News</a></div><h1>Stones</h1><ul><li>grey<li>round</ul>",
+     "Stones grey round"),
+    ("<header class='site-header'><p>Site</p></header><div class='post'><header><h1>Stones</h1></header>Grey.</div>",
+     "Stones Grey."),
+])
+def test_page_text_without_article(page, expected):
+    assert html_text.main_text(page) == expected
+
+
+def test_long_pages_are_read_whole():
+    page = "<section><p>On it goes.</p><div class='ad'>Buy</div></section>" * 20_000
+    assert html_text.main_text(f"<article>{page}</article>") == " ".join(["On it goes."] * 20_000)
+
+
 def test_minimum_cut_is_minimal():
     draw = random.Random(4)
     for _ in range(60):
