@@ -54,6 +54,14 @@ def projection(dimension: int) -> np.ndarray:
     return np.random.default_rng(_SEED).standard_normal((dimension, PROJECTED))
 
 
+def reach(point: np.ndarray, bound: float, quantile: float) -> float:
+    """The squared projected distance up to which a vector may be as close as ``bound``.
+
+    Equal vectors may be projected with different rounding, so there is a little room.
+    """
+    return quantile * bound ** 2 * (1 + 1e-9) + 1e-18 * float(point @ point)
+
+
 def box_distances(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Squared distances of a point to boxes."""
     return (np.maximum(0, np.maximum(low - point, point - high)) ** 2).sum(axis=-1)
@@ -117,9 +125,9 @@ class ChunkIndex:
         leaves = np.argsort(near)
         ids, found, at, step = np.empty(0, dtype=np.int64), np.empty(0), 0, 4
         # Beyond the limit, a vector as close as the k-th found would have been met before.
-        while at < len(leaves) and near[leaves[at]] <= quantile * bound ** 2:
+        while at < len(leaves) and near[leaves[at]] <= reach(point, bound, quantile):
             rows = np.concatenate([np.arange(self.starts[x], self.ends[x]) for x in leaves[at:at + step]])
-            ahead = ((self.points[rows] - point) ** 2).sum(axis=1) <= quantile * bound ** 2 * (1 + 1e-9) + 1e-12
+            ahead = ((self.points[rows] - point) ** 2).sum(axis=1) <= reach(point, bound, quantile)
             rows = rows[ahead & (self.ids[rows] != own)]
             ids = np.r_[ids, self.ids[rows]]
             found = np.r_[found, np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))]
@@ -218,7 +226,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
             points, who, where = _matrix(b.column("vector")) @ project, [], []
             for i, (point, cell, bound) in enumerate(zip(
                     points, b.column("cell").to_pylist(), b.column("bound").to_pylist())):
-                near = np.flatnonzero(box_distances(point, tree.low, tree.high) <= quantile * bound ** 2)
+                near = np.flatnonzero(box_distances(point, tree.low, tree.high) <= reach(point, bound, quantile))
                 to = np.concatenate([first_chunk[c] + np.arange(chunks[c]) for c in near])
                 to = to[to != first_chunk[cell]]
                 who.append(np.full(len(to), i))
