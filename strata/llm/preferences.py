@@ -53,7 +53,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
                 F.coalesce("text", F.lit("")).alias("text")).alias("said"))
 
     both = side(chosen, True).unionByName(side(rejected, False)).groupBy("conv_id").agg(*[
-        F.array_sort(F.array_distinct(F.collect_list(F.when(which, F.col("said"))))).alias(name)
+        F.array_sort(F.collect_set(F.when(which, F.col("said")))).alias(name)
         for name, which in (("c", F.col("side")), ("r", ~F.col("side")))])
     # The first place where the sides differ; a side that ends differs from one that goes on.
     differ = F.array_position(F.zip_with("c", "r", lambda a, b: ~a.eqNullSafe(b)), True)
