@@ -12,7 +12,8 @@ The pieces then find their places by rank: the n-th piece of a length takes the
 n-th place that the plan has for this length. Ranks come from counts per written
 part and length, so no length, however common, is gathered in one task.
 
-A null text counts as empty and holds just the end id. Rows that repeat are
+A null text counts as empty and holds just the end id. A special token's string in a
+text is ordinary text. Rows that repeat are
 packed like any other. An empty table gives an empty result.
 """
 
