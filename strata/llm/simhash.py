@@ -81,19 +81,20 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` as a (signed) long."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+    """``doc_id``, the text's ``fingerprint`` and a hash of the whole text, ``text_hash``, as longs."""
+    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64()), ("text_hash", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for b in small_batches(batches):
             found = [_shingle_hashes(t, words) for t in text_bytes(b.column("text"))]
             hashes = np.frombuffer(b"".join(found), dtype=">u8").astype(np.uint64)
             counts = np.fromiter(map(len, found), np.int64, len(found)) // 8
-            yield record_batch(schema, doc_id=b.column("doc_id"),
+            yield record_batch(schema, doc_id=b.column("doc_id"), text_hash=b.column("text_hash"),
                                fingerprint=_majority(hashes, counts).view(np.int64))
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
-        .mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("text_hash")) \
+        .mapInArrow(run, "doc_id long, fingerprint long, text_hash long")
 
 
 def upper_masks(rows: int, distance: int) -> list[int]:
@@ -206,6 +207,16 @@ def near_links(prints: DataFrame, rows: int, distance: int = DISTANCE) -> DataFr
     return keyed.repartition("node").mapInArrow(run, "a long, b long").distinct()
 
 
+def _with_components(rows: DataFrame, distance: int) -> DataFrame:
+    """Written rows of :func:`fingerprints` with the ``component_id`` of each."""
+    distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    links = near_links(distinct.where("doc_id IS NOT NULL"), distinct.count(), distance)
+    component = connected_components(links)
+    named = stage(distinct.join(component, distinct.doc_id == component.node, "left").select(
+        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")), "components")
+    return rows.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = DISTANCE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -213,12 +224,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     The component's id is the smallest ``doc_id`` in it.
     """
     rows = stage(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    links = near_links(distinct.where("doc_id IS NOT NULL"), distinct.count(), distance)
-    component = connected_components(links)
-    named = stage(distinct.join(component, distinct.doc_id == component.node, "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")), "components")
-    return rows.join(named, "fingerprint").select(
+    return _with_components(rows, distance).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id")
 
@@ -227,11 +233,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance:
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each component, the one with the smallest id; all columns kept.
 
-    Rows without an id, or whose id repeats that of the row that stays, stay too.
+    Rows are told apart by id and text, so an id that occurs with several texts loses only
+    those that are near-duplicates. Rows without an id, or whose id repeats that of the row
+    that stays in their component, stay too.
     """
-    found = near_duplicates(docs, words, distance, id_col, text_col)
-    gone = stage(found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")), "gone")
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    rows = stage(fingerprints(docs, words, id_col, text_col), "fingerprints")
+    gone = stage(_with_components(rows, distance).where("doc_id <> component_id").select(
+        F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_text")), "gone")
+    return docs.join(gone, (docs[id_col] == gone["_gone"])
+                     & (F.xxhash64(docs[text_col]) == gone["_gone_text"]), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

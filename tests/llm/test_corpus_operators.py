@@ -69,6 +69,14 @@ def test_near_duplicates_equal_brute_force(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_repeated_ids_lose_only_near_duplicates(spark):
+    first, second = " ".join(f"stone{k}" for k in range(40)), " ".join(f"river{k}" for k in range(40))
+    docs = spark.createDataFrame([(3, first), (5, first), (5, second), (7, second), (None, first)],
+                                 "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, first), (5, second), (None, first)}
+
+
 @pytest.mark.parametrize("distance", [1, 4])
 def test_gray_index_finds_chains_and_clusters(distance):
     draw = np.random.default_rng(5)
