@@ -182,38 +182,45 @@ class GrayIndex:
 
 
 def near_links(prints: DataFrame, rows: int, distance: int = DISTANCE) -> DataFrame:
-    """Links ``a``, ``b`` between the representatives of distinct fingerprints.
+    """Links ``a``, ``b`` between fingerprints.
 
-    ``prints`` has one row for each ``fingerprint`` with its ``doc_id``. The
-    links connect exactly those within ``distance``, directly or by others.
+    ``prints`` has one row for each ``fingerprint``. The links connect exactly
+    those within ``distance``, directly or by others.
     """
     masks = upper_masks(rows, distance)
-    keyed = prints.select("doc_id", "fingerprint", F.posexplode(F.array(
+    keyed = prints.select("fingerprint", F.posexplode(F.array(
         *[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])).alias("mask", "bits"))
     keyed = keyed.withColumn("node", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(
-        F.col("bits")))).select("doc_id", "fingerprint", "node")
+        F.col("bits")))).select("fingerprint", "node")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
-        ids, node = table.column("doc_id").to_numpy(), table.column("node").to_numpy()
-        found = table.column("fingerprint").to_numpy().view(np.uint64)
-        to = GrayIndex(node, found).links(distance)
+        found, node = table.column("fingerprint").to_numpy(), table.column("node").to_numpy()
+        to = GrayIndex(node, found.view(np.uint64)).links(distance)
         linked = to != np.arange(len(to))
-        yield record_batch(schema, a=ids[linked], b=ids[to[linked]])
+        yield record_batch(schema, a=found[linked], b=found[to[linked]])
 
     return keyed.repartition("node").mapInArrow(run, "a long, b long").distinct()
 
 
 def _with_components(rows: DataFrame, distance: int) -> DataFrame:
-    """Written rows of :func:`fingerprints` with the ``component_id`` of each."""
+    """Written rows of :func:`fingerprints` with the ``component_id`` of each.
+
+    An id may stand for several texts, so fingerprints are linked and a component gets its
+    smallest id afterwards. Both sides of that join are written first, which lets Spark
+    split a large component.
+    """
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
     links = near_links(distinct.where("doc_id IS NOT NULL"), distinct.count(), distance)
-    component = connected_components(links)
-    named = stage(distinct.join(component, distinct.doc_id == component.node, "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")), "components")
+    linked = stage(connected_components(links).withColumnRenamed("node", "fingerprint").join(
+        distinct, "fingerprint"), "linked")
+    smallest = stage(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")), "smallest")
+    component = linked.join(smallest, "component").select("fingerprint", "component_id")
+    named = stage(distinct.join(component, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")), "components")
     return rows.join(named, "fingerprint")
 
 

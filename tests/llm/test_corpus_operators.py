@@ -77,6 +77,17 @@ def test_repeated_ids_lose_only_near_duplicates(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(3, first), (5, second), (None, first)}
 
 
+def test_repeated_ids_join_no_components(spark):
+    first, second = " ".join(f"stone{k}" for k in range(40)), " ".join(f"river{k}" for k in range(40))
+    docs = spark.createDataFrame([(3, first + " pebble"), (5, first), (5, second), (7, second)],
+                                 "doc_id long, text string")
+    found = simhash.near_duplicates(docs).collect()
+    assert len({r.fingerprint for r in found}) == 3
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 5), (7, 5)]
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, first + " pebble"), (5, second)}
+
+
 @pytest.mark.parametrize("distance", [1, 4])
 def test_gray_index_finds_chains_and_clusters(distance):
     draw = np.random.default_rng(5)
