@@ -161,6 +161,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     """The ``k`` nearest rows found for every row where ``is_query`` (over ``vec_id``) holds.
 
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` (Euclidean distance).
+    Queries that repeat both id and vector are answered once. An id with several vectors
+    gets ``k`` rows for each of them, ranked apart.
     """
     rows = stage(usable_vectors(vectors, id_col, vector_col), "vectors")
     total = rows.count()
@@ -192,31 +194,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     many = F.array(*[F.lit(int(x)).cast("long") for x in chunks])
     data = placed.select("vec_id", "vector", (F.element_at(first, F.col("cell") + 1) + F.pmod(
         F.xxhash64("vec_id"), F.element_at(many, F.col("cell") + 1))).alias("chunk"))
-    queries = placed.where(is_query)
-    found = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+    queries = stage(placed.where(is_query).dropDuplicates(["vec_id", "vector"]).select(
+        F.monotonically_increasing_id().alias("query"), F.col("vec_id").alias("query_id"), "vector", "cell"),
+        "queries")
+    found = pa.schema([("query", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
     def search(table: pa.Table, asked: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, float]] = []
+        out: list[tuple[int, int, int, float]] = []
         if table.num_rows and asked.num_rows:
             index = ChunkIndex(table.column("vec_id").to_numpy(), _matrix(table.column("vector")), project)
             wanted = _matrix(asked.column("vector"))
-            for own, query, point, bound in zip(asked.column("query_id").to_pylist(), wanted,
-                                                wanted @ project, asked.column("bound").to_pylist()):
+            for number, own, query, point, bound in zip(
+                    asked.column("query").to_pylist(), asked.column("query_id").to_pylist(), wanted,
+                    wanted @ project, asked.column("bound").to_pylist()):
                 ids, scores = index.search(own, query, point, k, bound, quantile)
-                out += [(own, i, s) for i, s in zip(ids.tolist(), scores.tolist())]
-        return pa.table([pa.array(c, type=f.type) for c, f in zip(list(zip(*out)) or [[], [], []], found)],
+                out += [(number, own, i, s) for i, s in zip(ids.tolist(), scores.tolist())]
+        return pa.table([pa.array(c, type=f.type) for c, f in zip(list(zip(*out)) or [[]] * 4, found)],
                         schema=found)
 
     def ask(asked: DataFrame) -> DataFrame:
         return data.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
-            search, "query_id long, vec_id long, score double")
+            search, "query long, query_id long, vec_id long, score double")
 
     home = stage(ask(queries.select(
-        F.col("vec_id").alias("query_id"), "vector", F.lit(math.inf).alias("bound"),
+        "query", "query_id", "vector", F.lit(math.inf).alias("bound"),
         F.element_at(first, F.col("cell") + 1).alias("chunk"))), "home")
-    bounds = home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.max("score"))
-                                          .otherwise(math.inf).alias("bound"))
-    sent = pa.schema([("query_id", pa.int64()), ("vector", pa.list_(pa.float64())),
+    bounds = home.groupBy("query").agg(F.when(F.count("*") >= k, F.max("score"))
+                                       .otherwise(math.inf).alias("bound"))
+    sent = pa.schema([("query", pa.int64()), ("query_id", pa.int64()), ("vector", pa.list_(pa.float64())),
                       ("bound", pa.float64()), ("chunk", pa.int64())])
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -233,12 +238,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
                 where.append(to)
             taken = pa.array(np.concatenate(who))
             yield record_batch(sent, chunk=np.concatenate(where), **{
-                c: b.column(c).take(taken) for c in ("query_id", "vector", "bound")})
+                c: b.column(c).take(taken) for c in ("query", "query_id", "vector", "bound")})
 
-    others = queries.withColumnRenamed("vec_id", "query_id").join(bounds, "query_id", "left").select(
-        "query_id", "vector", "cell", F.coalesce("bound", F.lit(math.inf)).alias("bound")).mapInArrow(
-        visit, "query_id long, vector array<double>, bound double, chunk long")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    others = queries.join(bounds, "query", "left").select(
+        "query", "query_id", "vector", "cell", F.coalesce("bound", F.lit(math.inf)).alias("bound")).mapInArrow(
+        visit, "query long, query_id long, vector array<double>, bound double, chunk long")
+    order = Window.partitionBy("query").orderBy("score", "vec_id")
     return home.unionByName(ask(others)).withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

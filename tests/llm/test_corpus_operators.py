@@ -308,6 +308,17 @@ def test_neighbours_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_queries_keep_all_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(5, [5.0, 1.0]), (20, [40.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id").isin(5, 20)).collect():
+        found[r.query_id].append((r.rank, r.vec_id))
+    assert sorted(found[5]) == list(enumerate([4, 6, 3, 7, 2, 8, 1, 9, 0, 10], 1))
+    assert sorted(found[20]) == sorted([*enumerate([19, 21, 18, 22, 17, 23, 16, 24, 15, 25], 1),
+                                        *enumerate([*range(29, 20, -1), 19], 1)])
+
+
 def test_preferences_share_one_prompt(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn long, role string, text string, side int"
