@@ -189,13 +189,20 @@ def identify_languages(docs: DataFrame, sample: dict[str, str], id_col: str = "d
 
 
 def drop_unidentified(docs: DataFrame, sample: dict[str, str], text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is in no language, all columns kept."""
+    """``docs`` without the rows whose text is in no language, all columns kept.
+
+    Without a sample no language can be named, so only texts that are null or have no letter go.
+    """
     languages = tuple(sorted(sample.items()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for b in small_batches(batches, text_col):
-            found, _ = predict([t or "" for t in b.column(text_col).to_pylist()], languages)
-            yield b.filter(pa.array([lang != UNKNOWN for lang in found]))
+            texts = [t or "" for t in b.column(text_col).to_pylist()]
+            if languages:
+                kept = [lang != UNKNOWN for lang in predict(texts, languages)[0]]
+            else:
+                kept = [_LETTER.search(t) is not None for t in texts]
+            yield b.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

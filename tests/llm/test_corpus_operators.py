@@ -225,6 +225,13 @@ def test_unreadable_text_has_no_language(odd_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, lang in found.items() if lang != "und"}
 
 
+def test_unlabelled_texts_stay(odd_docs):
+    sample = language_id.training_sample(odd_docs.withColumn("lang", F.lit(None).cast("string")))
+    kept = language_id.drop_unidentified(odd_docs, sample)
+    assert {r.doc_id for r in kept.collect()} == {
+        i for i, t in texts_of(odd_docs).items() if any(c.isalpha() for c in t)}
+
+
 def test_phrases_are_longest_matches():
     parser = language_id.CrossParser((("aa", "abcabd"),))
     # "abcab" and "dabc" hold as far as the labelled text goes on: abcab|c|abd, then an unseen letter.
