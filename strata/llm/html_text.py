@@ -9,7 +9,8 @@ they are in the document tree and the more their evidence differs. The minimum c
 all blocks at once, so a short paragraph amid an article stays and a long text in a
 side bar goes.
 
-Scripts, styles and other invisible elements have no blocks. Character references
+Scripts, styles and other invisible elements have no blocks. Where one is never closed,
+only a script or style takes the rest of the page along. Character references
 are decoded, white space inside a block becomes one space, and the content blocks
 are joined by one space in page order. A null page, like one without content, gives
 an empty text. Pages are never cut and rows that repeat are treated alike. An
@@ -33,6 +34,8 @@ from strata.sources.tables import read_table
 # Elements whose text is never shown as part of the page.
 INVISIBLE = frozenset("head script style noscript template iframe object svg math canvas audio video "
                       "select textarea title".split())
+# Those that can't hold another of their kind: the first end tag ends them.
+UNNESTED = frozenset("head script style iframe textarea title".split())
 # Elements that don't interrupt the text they stand in.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -89,6 +92,22 @@ def _weight(tag: str, attributes: str, inside: float) -> float:
     return weight
 
 
+def element_ends(page: str, tag: str) -> dict[int, int]:
+    """Where each element of an invisible kind ends, by its start; those never closed are missing."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for found in re.finditer(rf"<(/?){tag}(?=((?:[\s/][^>]*)?)>)", page, re.I):
+        if not found[1]:
+            if not found[2].endswith("/"):
+                opened.append(found.start())
+            continue
+        while opened:
+            ends[opened.pop()] = found.end(2) + 1
+            if tag not in UNNESTED:
+                break
+    return ends
+
+
 def page_blocks(page: str) -> tuple[list[str], list[float], list[tuple[int, ...]]]:
     """The texts of a page's blocks, the evidence that each is content, and its place in the tree."""
     texts: list[str] = []
@@ -111,6 +130,7 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[tuple[int, ...]
         linked = 0
 
     at, end = 0, len(page)
+    closed: dict[str, dict[int, int]] = {}
     while at < end:
         token = _TOKEN.search(page, at)
         stop = token.start() if token else end
@@ -126,11 +146,14 @@ def page_blocks(page: str) -> tuple[list[str], list[float], list[tuple[int, ...]
             continue
         if tag in INVISIBLE:
             if not token[1] and not token[3].endswith("/"):
-                closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                # An unclosed head ends where the body begins.
-                closing = closing or (re.compile(r"(?=<body)", re.I).search(page, at)
-                                      if tag == "head" else None)
-                at = closing.end() if closing else end
+                if tag not in closed:
+                    closed[tag] = element_ends(page, tag)
+                if token.start() in closed[tag]:
+                    at = closed[tag][token.start()]
+                elif tag in ("script", "style"):
+                    at = end
+                elif tag == "head" and (body := re.compile(r"<body", re.I).search(page, at)):
+                    at = body.start()
             if tag not in ("svg", "math"):
                 close_block()
             continue

@@ -272,6 +272,19 @@ def test_page_text_without_article(page, expected):
     assert html_text.main_text(page) == expected
 
 
+@pytest.mark.parametrize(("page", "expected"), [
+    # Made-up pages that leave out end tags.
+    ("<html><head><title>T</title><meta charset='utf-8'><p>Grey stones.</p>", "Grey stones."),
+    ("<head><title>T</title><body><p>Grey stones.</p>", "Grey stones."),
+    ("<p>One stone.</p><video src='x'><p>Two stones.</p>", "One stone. Two stones."),
+    ("<p>One.</p><object data='x'><p>Two.</p><object>no</object><p>Three.</p>", "One. Two. Three."),
+    ("<p>One.</p><svg><svg>no</svg>no</svg><p>Two.</p>", "One. Two."),
+    ("<p>One.</p><script>var a = 1;<p>", "One."),
+])
+def test_unclosed_elements_keep_the_page(page, expected):
+    assert html_text.main_text(page) == expected
+
+
 def test_long_pages_are_read_whole():
     page = "<section><p>On it goes.</p><div class='ad'>Buy</div></section>" * 20_000
     assert html_text.main_text(f"<article>{page}</article>") == " ".join(["On it goes."] * 20_000)
