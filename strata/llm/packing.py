@@ -79,18 +79,30 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                          "part int, nth long")
 
 
-def _complement(free: np.ndarray, gap: int) -> tuple[int, ...]:
-    """One, two or three available lengths that sum to ``gap``, with the longest possible first."""
-    if free[gap]:
+def _pair(left: np.ndarray, gap: int) -> tuple[int, ...]:
+    """Two available lengths that sum to ``gap``, with the longest possible first."""
+    free = left[:gap] > 0
+    fits = free[1:] & free[:0:-1]
+    if gap % 2 == 0:
+        fits[gap // 2 - 1] = left[gap // 2] > 1
+    found = np.flatnonzero(fits) + 1
+    return (int(found[-1]), gap - int(found[-1])) if len(found) else ()
+
+
+def _complement(left: np.ndarray, gap: int) -> tuple[int, ...]:
+    """One, two or three available lengths that sum to ``gap``, with the longest possible first.
+
+    ``left[n]`` pieces have length n; none is used more often than that.
+    """
+    if left[gap]:
         return (gap,)
-    pairs = np.flatnonzero(free[1:gap] & free[gap - 1:0:-1]) + 1
-    if len(pairs):
-        return int(pairs[-1]), gap - int(pairs[-1])
-    for a in np.flatnonzero(free[:gap])[::-1]:
-        rest = gap - int(a)
-        pairs = np.flatnonzero(free[1:rest] & free[rest - 1:0:-1]) + 1
-        if len(pairs):
-            return int(a), int(pairs[-1]), rest - int(pairs[-1])
+    if pair := _pair(left, gap):
+        return pair
+    for a in np.flatnonzero(left[:gap])[::-1].tolist():
+        others = left[:gap].copy()
+        others[a] -= 1
+        if pair := _pair(others, gap - a):
+            return a, *pair
     return ()
 
 
@@ -113,10 +125,7 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     for longest in range(capacity - 1, 0, -1):
         while left[longest]:
             left[longest] -= 1
-            found = _complement(left > 0, capacity - longest)
-            # The same length may be needed more often than it is left.
-            if any(left[n] < k for n, k in Counter(found).items()):
-                found = ()
+            found = _complement(left, capacity - longest)
             if not found:
                 gap, group = capacity - longest, []
                 while len(fits := np.flatnonzero(left[:gap + 1] > np.bincount(

@@ -151,6 +151,12 @@ def test_plan_uses_every_piece_once():
     assert [used[n] for n in range(65)] == counts.tolist()
 
 
+def test_plan_takes_no_length_more_often_than_it_is_left():
+    # 8 is filled up by 6 + 4 + 2; 6 + 6 would need a second 6.
+    plan = packing.plan_sequences(np.bincount([8, 6, 5, 4, 3] + [2] * 7, minlength=21))
+    assert [(sum(lengths), times) for lengths, times in plan] == [(20, 1), (20, 1)]
+
+
 def test_shards_are_contiguous_and_even(odd_docs, no_docs):
     sizes = sharding.text_sizes(odd_docs)
     rows = sorted(sharding.byte_shards(sizes, 5).collect(), key=lambda r: r.doc_id)
