@@ -66,6 +66,7 @@ class PieceCodec:
         # The next shorter piece to try at the same position.
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.left), p[0])
                         for p in self.left if len(p) > 1}
+        self.longest_piece = max(map(len, self.left), default=1)
         self.fits: dict[tuple[str, str], bool] = {}
         self.words: dict[str, str] = {}
         self.texts: dict[str, str] = {}
@@ -124,8 +125,9 @@ class PieceCodec:
 
     def _longest(self, word: str, at: int) -> str:
         """The longest piece at a position, else its character."""
-        end, piece = next(self.automaton.iter_long(word, at), (-1, ""))
-        return piece if piece and end + 1 - len(piece) == at else word[at]
+        part = word[at:at + self.longest_piece]
+        end, piece = next(self.automaton.iter_long(part), (-1, ""))
+        return piece if piece and end + 1 == len(piece) else word[at]
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word, in which every unknown character stands alone."""
