@@ -74,7 +74,7 @@ def test_field_finds_held_out_secrets(docs):
     assert len(begins - real) <= 0.02 * len(texts)
     # Keys in capitals, which no pattern knows, are told by place and shape.
     draw = random.Random(6)
-    unknown = ["river stone '" + "".join(draw.choice("0123456789") + draw.choice("ABCDEF") for _ in range(10)) + "' under the tree" for _ in range(50)]
+    unknown = ["river stone '" + "".join(f"{draw.randint(10, 99)}{draw.choice('ABCDEF')}E" for _ in range(5)) + "' under the tree" for _ in range(50)]
     whole, first = secret_scan.joined(unknown)
     assert not list(secret_scan.pattern_spans(whole))
     tokens = secret_scan.tokenised(whole, first, np.zeros(50, dtype=int))
