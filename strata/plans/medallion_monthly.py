@@ -1,8 +1,7 @@
 """Silver and gold transactions kept current as bronze rows arrive month by month.
 
-Rows come in the order of ``_ingested_at``, so a transaction's row in a new run
-always replaces the one that silver holds. A run therefore needs its own bronze
-rows and the previous silver only. All three tables are published as one release.
+Each run takes its own month's bronze rows and the tables that earlier runs left, and
+rewrites the parts that its rows change.
 """
 
 from __future__ import annotations
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import clock
 from strata.lake import Lake
-from strata.plans.medallion import gold_customer_transactions, gold_daily_volume, silver_validated
-from strata.releases import Releases
+from strata.parts import PartedTables
+from strata.plans.medallion import gold_customer_transactions, silver_validated
+from strata.plans.medallion_changes import fold_transactions, gold_customers
 from strata.session import RunParams
 from strata.sources.tables import read_table
 
@@ -26,33 +26,11 @@ def next_run_end(moment: dt.datetime) -> dt.datetime:
     return end if end > moment else (end + dt.timedelta(days=32)).replace(day=1)
 
 
-def add_bronze(releases: Releases, rows: DataFrame, end: dt.datetime, run_ts: dt.datetime) -> None:
-    """Fold the bronze rows ingested up to ``end`` into silver and gold and publish them.
-
-    An id whose new row is failed or has a bad amount leaves silver. A run whose
-    ``end`` is already published changes nothing.
-    """
-    done = releases.published()
-    if done and done[-1].published_at >= end:
-        return
-    silver = silver_validated(rows, run_ts)
-    if done:
-        replaced = rows.select(F.col("transaction_id").alias("_id"))
-        kept = releases.read("silver").join(
-            replaced, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_anti")
-        silver = kept.unionByName(silver)
-    # Gold is computed from the staged silver, so silver's merge runs once.
-    staged = releases.lake.stage(f"{releases.name}_silver", silver)
-    silver = staged.read()
-    releases.publish({"silver": staged, "customers": gold_customer_transactions(silver),
-                      "days": gold_daily_volume(silver)}, end)
-
-
 def medallion_incremental_job(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Run month after month over the transactions; returns the customers' gold table."""
     bronze = read_table(spark, folder, "bank_transactions")
     run_ts = RunParams.from_session(spark).run_ts
-    releases = Releases(lake or Lake.scoped(spark, "medallion_monthly"), "transactions")
+    tables = PartedTables(lake or Lake.scoped(spark, "medallion_monthly"), "transactions")
     first, last = bronze.agg(F.min("_ingested_at"), F.max("_ingested_at")).first()
     if first is None:
         return gold_customer_transactions(silver_validated(bronze, run_ts))
@@ -60,6 +38,6 @@ def medallion_incremental_job(spark: SparkSession, folder: str, lake: Lake | Non
     while start <= last:
         end = next_run_end(start)
         arrived = (F.col("_ingested_at") >= clock(start)) & (F.col("_ingested_at") < clock(end))
-        add_bronze(releases, bronze.where(arrived), end, run_ts)
+        fold_transactions(tables, bronze.where(arrived), end.isoformat(), run_ts)
         start = end
-    return releases.read("customers")
+    return gold_customers(tables)

@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+from strata.parts import PartedTables
 from strata.plans import claims_csv, medallion_monthly, replay
+from strata.plans.medallion_changes import fold_transactions, gold_customers, gold_days
 from strata.releases import ReleaseRemoved, Releases
 from strata.session import RunParams
 from strata.sinks.writers import write_csv
@@ -69,17 +71,20 @@ def test_later_bad_row_takes_its_transaction_out_of_silver(spark, lake):
             "transaction_type string, _source_file string, _ingested_at timestamp_ntz")
 
     january, february = dt.datetime(2025, 1, 5), dt.datetime(2025, 2, 5)
-    releases = Releases(lake, "tx")
+    tables = PartedTables(lake, "tx")
     end = medallion_monthly.next_run_end(january)
     assert end == dt.datetime(2025, 2, 1, 1) and medallion_monthly.next_run_end(end) == dt.datetime(2025, 3, 1, 1)
-    medallion_monthly.add_bronze(releases, rows(("t1", "a", "ok", january), ("t2", "b", "ok", january),
-                                                (None, "c", "ok", january)), end, january)
+    fold_transactions(tables, rows(("t1", "a", "ok", january), ("t2", "b", "ok", january),
+                                   (None, "c", "ok", january)), "january", january)
     later = rows(("t1", "a", "failed", february), ("t3", "b", "ok", february), (None, "d", "ok", february))
     for _ in range(2):
-        medallion_monthly.add_bronze(releases, later, medallion_monthly.next_run_end(end), february)
-    assert len(releases.published()) == 2
-    assert bag(releases.read("customers").select("customer_id", "total_transactions").collect()) == bag(
+        fold_transactions(tables, later, "february", february)
+    # A row that arrives late doesn't bring its transaction back.
+    fold_transactions(tables, rows(("t1", "a", "ok", january)), "late", february)
+    assert bag(gold_customers(tables).select("customer_id", "total_transactions").collect()) == bag(
         [("b", 2), ("d", 1)])
+    assert bag(gold_days(tables).select("num_transactions", "total_volume_usd").collect()) == [(3, 30.0)]
+    assert tables.read("silver").count() == 3
 
 
 def test_claims_command_line_keeps_text_and_earlier_output(spark, lake, capsys):
