@@ -345,3 +345,16 @@ def cluster_rewrite_job(spark, folder: str, lake: Lake | None = None,
     lake.publish("stg_claims", cluster_rewrite(stg_claims_job(spark, folder),
                                                ["policy_id", "claim_date"], rows_per_file))
     return lake.read("stg_claims")
+
+
+def claims_two_column_layout_job(spark, folder: str, lake: Lake | None = None, files: int = 256) -> DataFrame:
+    """Store the staged claims, lay them out by policy and claim date, and report the files that filters read."""
+    from strata.operators.layout import files_read, tenths, z_order
+
+    lake = lake or Lake.scoped(spark, "two_columns")
+    lake.publish("stg_claims", stg_claims_job(spark, folder))
+    columns = ("policy_id", "claim_date")
+    lake.publish("stg_claims", z_order(lake.read("stg_claims"), columns, files))
+    stored = lake.read("stg_claims")
+    reports = [files_read(stored, c, tenths(lake, stored, c)) for c in columns]
+    return reports[0].unionByName(reports[1])
