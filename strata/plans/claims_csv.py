@@ -3,9 +3,9 @@
     python -m strata.plans.claims_csv /landed/claims /out/processed /out/rejected \\
         --policies /landed/policies --as-of 2026-01-01 --run-ts 2026-01-01T06:00:00
 
-Every run writes a new folder under each output path, named so that the newest
-sorts last; earlier output is kept. When the quality gate fails, the rejected
-claims are still written, the processed ones are not, and the exit code is 1.
+A run replaces the earlier output once the new one is complete; the earlier folder is kept
+beside it, under its name with ``.replaced-`` and the run's id. When the quality gate fails, the
+rejected claims are still written, the processed ones are not, and the exit code is 1.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 import datetime as dt
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.lake import Lake, new_version_id
 from strata.operators.gates import GateFailed
@@ -25,27 +25,36 @@ from strata.sinks.writers import write_csv
 from strata.sources.landed import scan_header_csv
 
 
+def replace_csv(rows: DataFrame, path: str, run: str) -> None:
+    """Write ``rows`` as CSV completely, then let the new folder take the place of ``path``."""
+    spark, path = rows.sparkSession, path.rstrip("/")
+    write_csv(rows, f"{path}.new-{run}")
+    new, target, old = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (f"{path}.new-{run}", path, f"{path}.replaced-{run}"))
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(target) and not fs.rename(target, old) or not fs.rename(new, target):
+        raise OSError(f"can't replace {path}")
+
+
 def run_on_csv(spark: SparkSession, claims: str, processed: str, rejected: str, lake: Lake,
-               params: RunParams, policies: str | None = None) -> str:
-    """Run the claims job, print its counts and return the folder of processed claims.
+               params: RunParams, policies: str | None = None) -> None:
+    """Run the claims job, write processed and rejected claims, and print the run's counts.
 
-    Without ``policies`` no claim counts as an orphan.
+    Without ``policies`` no claim counts as an orphan. The counts are also printed when the gate fails.
     """
-    run = new_version_id()
+    run, output = new_version_id(), 0
     known = scan_header_csv(spark, policies, multiline=True)
     try:
-        metrics = run_claims_job(spark, claims, lake, params, known, multiline=True)["metrics"]
+        output = run_claims_job(spark, claims, lake, params, known, multiline=True)["metrics"]["output_count"]
     finally:
         if lake.exists("claims_quarantine"):
             quarantine = lake.read("claims_quarantine")
-            write_csv(quarantine, f"{rejected.rstrip('/')}/{run}")
+            replace_csv(quarantine, rejected, run)
+            landed, bad = lake.read("claims_landed").count(), quarantine.count()
+            for name, count in (("input", landed), ("clean", landed - bad), ("quarantine", bad), ("output", output)):
+                print(f"{name}_count: {count}")
             for reason, count in reason_counts(quarantine).orderBy("quarantine_reason").collect():
                 print(f"rejected as {reason}: {count}")
-    target = f"{processed.rstrip('/')}/{run}"
-    write_csv(lake.read("claims_processed"), target)
-    for name in ("input_count", "clean_count", "quarantine_count", "output_count"):
-        print(f"{name}: {metrics[name]}")
-    return target
+    replace_csv(lake.read("claims_processed"), processed, run)
 
 
 def main(argv: list[str] | None = None) -> int:

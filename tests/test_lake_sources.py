@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.operators.maintenance import add_columns, cluster_rewrite, compact
 from strata.sinks.writers import Connector, append_via_connector, read_back, write_csv
 from strata.sources import api, files
+from strata.sources.api_table import claims_table
 from strata.sources.bulk import bulk_load_parquet, staged_rows
 from strata.sources.landed import scan_claims_csv, scan_header_csv
 from strata.streaming.ingest import read_bronze, run_bronze_ingest, widen
@@ -126,24 +127,51 @@ def test_json_payloads(spark):
                    (4, 1, None, None, 3.0)]
 
 
-def test_api_ingest_all_or_nothing(spark, lake):
-    slices = spark.createDataFrame([(1, dt.date(2024, 1, 1), dt.date(2024, 1, 2)),
-                                    (2, dt.date(2024, 1, 3), dt.date(2024, 1, 3))],
-                                   "request_id bigint, start_date date, end_date date")
+DAYS = [(dt.date(2024, 1, 1), dt.date(2024, 1, 2)), (dt.date(2024, 1, 3), dt.date(2024, 1, 3)),
+        (dt.date(2024, 2, 1), dt.date(2024, 2, 9))]
 
-    def good(start, end):
-        return 200, json.dumps({"count": 1, "claims": [{"claim_id": f"A{start.day}",
-                                                        "claim_date": "2024-01-0x"}]})
 
-    def flaky(start, end):
-        return (503, "unavailable") if start.day == 3 else good(start, end)
+def flaky_api(start, end, attempt):
+    """A made-up API that answers properly at the second attempt, and never for the third of January."""
+    if start.day == 3:
+        return (attempt, 503, "unavailable") if attempt < 3 else None
+    if attempt == 0:
+        return 0, 200, '{"claims": [{"claim_id": "A1"'
+    return 10 * start.month, 200, json.dumps({"claims": [
+        {"claim_id": f"A{start.month}", "claim_date": str(start), "claim_amount": "1.5"},
+        {"claim_id": 7, "claim_date": "2024-01-0x", "claim_amount": "n/a"}]})
 
-    with pytest.raises(api.FetchFailed):
-        api.ingest_claims(lake, slices, flaky)
-    assert not lake.exists("api_claims")
-    landed = api.ingest_claims(lake, slices, good, parallelism=2).collect()
-    assert sorted(r.claim_id for r in landed) == ["A1", "A3"]
-    assert all(r.claim_date is None for r in landed)
+
+EVERY_CLAIM = [(m * 10, claim, None, date, amount, None, None) for m in (1, 2)
+               for claim, date, amount in ((f"A{m}", dt.date(2024, m, 1), 1.5), ("7", None, None))]
+
+
+def test_api_slices_are_requested_until_good(spark, lake):
+    slices = spark.createDataFrame(DAYS, "start_date date, end_date date")
+    assert bag(api.ingest_claims(lake, slices, flaky_api, parallelism=2).collect()) == bag(EVERY_CLAIM)
+    found = lake.read("api_claims_slices").select("start_date", "attempts", "succeeded").collect()
+    assert bag(found) == bag([(DAYS[0][0], 2, True), (DAYS[1][0], 3, False), (DAYS[2][0], 2, True)])
+    assert lake.read("run_events").where("status = 'failed'").first().error_message == "1 slices never succeeded"
+
+
+def test_api_table_requests_only_what_a_filter_needs(spark, lake):
+    log = lake.location("requested").replace("file:", "")
+    os.makedirs(log)
+
+    def record(start, end, attempts, succeeded):
+        open(f"{log}/{start}_{attempts}_{succeeded}", "w").close()
+
+    spark.dataSource.register(claims_table(DAYS, flaky_api, record))
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        claims = spark.read.format("claims_api")
+        assert bag(claims.load().where("claim_date BETWEEN '2024-01-03' AND '2024-02-05'").collect()) == bag(
+            [r for r in EVERY_CLAIM if r[1] == "A2"])
+        assert sorted(os.listdir(log)) == ["2024-01-03_3_False", "2024-02-01_2_True"]
+        assert claims.load().where("claim_date > '2025-01-01'").count() == 0
+        assert bag(claims.load().collect()) == bag(EVERY_CLAIM)
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
 
 
 def test_partitioned_parquet_sink_refuses_to_replace(spark, lake):

@@ -87,14 +87,15 @@ def test_later_bad_row_takes_its_transaction_out_of_silver(spark, lake):
     assert tables.read("silver").count() == 3
 
 
-def test_claims_command_line_keeps_text_and_earlier_output(spark, lake, capsys):
+def test_claims_command_line_keeps_text_and_replaces_output(spark, lake, capsys):
     # Made-up text with everything that CSV has to quote.
     odd = 'a "b", \\ c\nd '
     claims = [(*CLAIMS[0][:6], odd, *CLAIMS[0][7:]), *CLAIMS[1:3]]
     landed, out, bad = (lake.location("csv", n) for n in ("landed", "out", "bad"))
     write_csv(spark.createDataFrame(claims, RAW), landed)
-    written = claims_csv.run_on_csv(spark, landed, out, bad, lake, PARAMS)
-    back = read_csv(spark, written, lake.read("claims_processed").schema)
+    write_csv(spark.range(3), out)
+    claims_csv.run_on_csv(spark, landed, out, bad, lake, PARAMS)
+    back = read_csv(spark, out, lake.read("claims_processed").schema)
     assert {r.claim_id: r.description for r in back.collect()} == {"C1": odd, "C2": "", "C3": None}
     assert bag(back.collect()) == bag(lake.read("claims_processed").collect())
     assert "output_count: 3" in capsys.readouterr().out
@@ -102,5 +103,8 @@ def test_claims_command_line_keeps_text_and_earlier_output(spark, lake, capsys):
     write_csv(spark.createDataFrame(CLAIMS[3:4], RAW), failing)
     with pytest.raises(claims_csv.GateFailed):
         claims_csv.run_on_csv(spark, failing, out, bad, lake, RunParams(PARAMS.as_of, run_ts=PARAMS.run_ts))
-    assert os.listdir(out.replace("file:", "")) == [written.rsplit("/", 1)[-1]]
-    assert len(os.listdir(bad.replace("file:", ""))) == 2
+    # The failed run printed its counts and left the processed claims as they were.
+    printed = capsys.readouterr().out
+    assert "input_count: 1" in printed and "output_count: 0" in printed
+    assert read_csv(spark, out, lake.read("claims_processed").schema).count() == 3
+    assert read_csv(spark, bad, lake.read("claims_quarantine").schema).count() == 1
