@@ -6,9 +6,9 @@ anywhere in the labelled text. The fewer phrases a language needs, normalised by
 the length of its labelled text and of the parsed text, the closer the text is
 to it; the language that needs the fewest wins.
 
-The labelled text is a bounded sample: ``sample_rows`` rows of each language,
-chosen by a hash of their id, with ``sample_chars`` characters from the middle of
-each. Texts are always parsed whole, in segments of equal length side by side.
+The labelled text is a bounded sample: the whole texts of ``rows`` rows of each language,
+chosen by a hash of their id. Texts of over ``usual`` characters are only taken where a
+language has too few others. Texts are always parsed whole, in segments of equal length side by side.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text
 if no row is labelled. Ties go to the language that sorts first. An empty table
@@ -17,7 +17,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -29,16 +28,20 @@ from pyspark.sql import functions as F
 from strata.llm.common import record_batch, small_batches
 from strata.sources.tables import read_table
 
-SAMPLE_ROWS = 64
-SAMPLE_CHARS = 512
+SAMPLE_ROWS = 24
+USUAL_CHARS = 8192
 UNKNOWN = "und"
 _SEGMENT = 1024
 _SIDE_BY_SIDE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; signs such as ½ are none."""
+    return any(map(str.isalpha, text))
 
 
 def training_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS,
-                    chars: int = SAMPLE_CHARS) -> dict[str, str]:
+                    usual: int = USUAL_CHARS) -> dict[str, str]:
     """Labelled text of every language from rows of ``doc_id``, ``text`` and ``lang``."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     order = F.xxhash64("doc_id")
@@ -50,11 +53,9 @@ def training_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS,
                            for x in (F.lit(lang), F.lit(min(1.0, (4 * rows + 32) / n)))])
     likely = labelled.where((F.pmod(order, F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")])
     ranked = likely.select("lang", "text", order.alias("hash"), F.row_number().over(
-        Window.partitionBy("lang").orderBy(order, "text")).alias("n")).where(F.col("n") <= rows)
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - chars // 2)
+        Window.partitionBy("lang").orderBy(F.length("text") > usual, order, "text")).alias("n")).where(F.col("n") <= rows)
     found: dict[str, list[str]] = {}
-    for lang, text in ranked.select("lang", F.substring(F.col("text"), middle, F.lit(chars))) \
-            .orderBy("lang", "hash").collect():
+    for lang, text in ranked.select("lang", "text").orderBy("lang", "hash").collect():
         found.setdefault(lang, []).append(text)
     return {lang: " ".join(texts) for lang, texts in found.items()}
 
@@ -93,7 +94,7 @@ class CrossParser:
 
     def __init__(self, sample: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in sample]
-        letters = sorted({c for _, text in sample for c in text.lower() if _LETTER.match(c)})
+        letters = sorted({c for _, text in sample for c in text.lower() if c.isalpha()})
         # 0: padding, 1: all that isn't a letter, 2: letters that no sample has.
         self.width = len(letters) + 3
         self.symbol = np.full(0x110000, 1, dtype=np.uint16)
@@ -155,7 +156,7 @@ def predict(texts: list[str], languages: tuple[tuple[str, str], ...]) -> tuple[l
     """The language of each text and its score."""
     parser = cross_parser(languages) if languages else None
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    readable = [i for i, t in enumerate(texts) if parser and _LETTER.search(t)]
+    readable = [i for i, t in enumerate(texts) if parser and has_letter(t)]
     if readable:
         # A few megabytes side by side, so that memory doesn't grow with the batch.
         ends = np.cumsum([len(texts[i]) for i in readable])
@@ -201,7 +202,7 @@ def drop_unidentified(docs: DataFrame, sample: dict[str, str], text_col: str = "
             if languages:
                 kept = [lang != UNKNOWN for lang in predict(texts, languages)[0]]
             else:
-                kept = [_LETTER.search(t) is not None for t in texts]
+                kept = [has_letter(t) for t in texts]
             yield b.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

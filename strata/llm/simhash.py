@@ -214,7 +214,7 @@ def _with_components(rows: DataFrame, distance: int) -> DataFrame:
     split a large component.
     """
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    links = near_links(distinct.where("doc_id IS NOT NULL"), distinct.count(), distance)
+    links = near_links(distinct, distinct.count(), distance)
     linked = stage(connected_components(links).withColumnRenamed("node", "fingerprint").join(
         distinct, "fingerprint"), "linked")
     smallest = stage(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")), "smallest")
@@ -228,7 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
-    The component's id is the smallest ``doc_id`` in it.
+    The component's id is the smallest ``doc_id`` in it. Rows without an id link others like any row.
     """
     rows = stage(fingerprints(docs, words, id_col, text_col), "fingerprints")
     return _with_components(rows, distance).select(

@@ -88,6 +88,20 @@ def test_repeated_ids_join_no_components(spark):
     assert {(r.doc_id, r.text) for r in kept} == {(3, first + " pebble"), (5, second)}
 
 
+def test_rows_without_an_id_link_others(spark):
+    """Three texts in a chain, of which only the middle one, which has no id, is near both others."""
+    words = [f"stone{k}" for k in range(60)]
+    texts = [" ".join(words[:k] + [f"river{n}" for n in range(k, 60)]) for k in range(60, 0, -1)]
+    prints = [int(r.fingerprint, 16) for r in sorted(simhash.near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())]
+    near = lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4
+    a, b, c = next((a, b, c) for a in range(60) for b in range(60) for c in range(a)
+                   if near(a, b) and near(b, c) and not near(a, c))
+    docs = spark.createDataFrame([(1, texts[a]), (None, texts[b]), (3, texts[c])], "doc_id long, text string")
+    assert {r.component_id for r in simhash.near_duplicates(docs).collect()} == {1}
+    assert simhash.drop_near_duplicates(docs).count() == 2
+
+
 @pytest.mark.parametrize("distance", [1, 4])
 def test_gray_index_finds_chains_and_clusters(distance):
     draw = np.random.default_rng(5)
@@ -189,6 +203,14 @@ def test_pieces_equal_the_library(odd_docs):
             len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
 
 
+def test_long_words_are_encoded_in_linear_time():
+    draw = random.Random(1)
+    text = "".join(draw.choices("的一是不了人我在有他", k=100_000)) + "no" * 50_000
+    codec = piece_bpe.piece_codec(tokenizer_file("piece_bpe_32k.model"))
+    library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    assert codec.encode(text) == library.encode(text)
+
+
 def test_language_model_counts(odd_docs, no_docs):
     learned = F.col("doc_id") % 3 != 0
     found = {r.doc_id: r for r in language_model.score_texts(odd_docs, learned).collect()}
@@ -213,7 +235,7 @@ def test_weights_follow_the_better_estimate():
 def test_languages_on_held_out_text(spark, sf001, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     sample = language_id.training_sample(docs.where(~language_id.held_out(2)))
-    assert sum(map(len, sample.values())) <= 4 * 64 * 513
+    assert sum(map(len, sample.values())) <= 4 * language_id.SAMPLE_ROWS * (language_id.USUAL_CHARS + 1)
     found = language_id.identify_languages(docs, sample).join(docs, "doc_id").where(language_id.held_out(2))
     right = found.where("lang_pred = lang").count() / found.where("lang IS NOT NULL").count()
     assert right > 0.97 and found.where("score < 0 OR score > 1").count() == 0
@@ -231,6 +253,19 @@ def test_unreadable_text_has_no_language(odd_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, lang in found.items() if lang != "und"}
 
 
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ¾"), (2, "2² ①"), (3, "½ stone")], "doc_id long, text string")
+    found = language_id.identify_languages(docs, {"en": "the stone of the river"}).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "en"}
+
+
+def test_labelled_texts_are_learnt_whole(spark):
+    rows = [(k, f"start{k} " + "river " * 400 + f"end{k}", "en") for k in range(40)] + [(99, "x" * 20_000, "en")]
+    sample = language_id.training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=5)
+    assert sum(f"start{k} " in sample["en"] and f"end{k}" in sample["en"] for k in range(40)) == 5
+    assert "xx" not in sample["en"]
+
+
 def test_unlabelled_texts_stay(odd_docs):
     sample = language_id.training_sample(odd_docs.withColumn("lang", F.lit(None).cast("string")))
     kept = language_id.drop_unidentified(odd_docs, sample)
