@@ -19,8 +19,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import (
+    active_users,
     activity,
     claims,
+    claims_by_month,
     incremental,
     medallion,
     medallion_monthly,
@@ -42,9 +44,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 def _jobs() -> dict[str, Job]:
     """Every job of ``(spark, folder)``, by the name of the table or report it produces."""
     found: dict[str, Job] = {}
-    for module in (activity, claims, incremental, medallion, medallion_monthly, policies,
-                   policy_releases, replay, reports, runlog, sql_etl, views, warehouse,
-                   warehouse_build):
+    for module in (active_users, activity, claims, claims_by_month, incremental, medallion,
+                   medallion_monthly, policies, policy_releases, replay, reports, runlog, sql_etl,
+                   views, warehouse, warehouse_build):
         for attr in dir(module):
             if not attr.endswith("_job") or attr.startswith("_"):
                 continue
