@@ -43,6 +43,9 @@ def run_on_csv(spark: SparkSession, claims: str, processed: str, rejected: str,
     """
     run, output = new_version_id(), 0
     known = scan_header_csv(spark, policies, multiline=True)
+    if known is not None:
+        # A file with line breaks in its fields is read by one task, so it is read only once.
+        known = lake.stage("policies", known.select("policy_id")).read()
     try:
         output = run_claims_job(spark, claims, lake, params, known, multiline=True)["metrics"]["output_count"]
     finally:

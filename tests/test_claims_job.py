@@ -57,6 +57,13 @@ def test_job_publishes_clean_claims_and_records_the_run(spark, lake):
     assert run.quality_passed is False
 
 
+def test_landed_claims_are_stored_once(spark, lake):
+    policies = spark.createDataFrame([("P1",), ("P2",)], "policy_id string")
+    run_claims_job(spark, land(spark, lake, CLAIMS, "once"), lake, PARAMS, policies=policies)
+    assert lake.current_location("claims_landed") == lake.current_location("claims_tagged")
+    assert bag(lake.read("claims_landed").collect()) == bag(CLAIMS)
+
+
 def test_failed_gate_publishes_nothing(spark, lake):
     policies = spark.createDataFrame([("P9",)], "policy_id string")
     good = land(spark, lake, CLAIMS[:1], "first")
