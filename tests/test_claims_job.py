@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from strata.operators.gates import GateFailed
+from strata.operators.validation import tag_with_orphans, tag_with_unknown, unknown_policies
 from strata.plans.claims import run_claims_job
 from strata.plans.policies import load_staged_batches
 from strata.plans.runlog import failed_runs, run_log_summary
@@ -64,6 +65,17 @@ def test_landed_claims_are_stored_once(spark, lake):
     assert bag(lake.read("claims_landed").collect()) == bag(CLAIMS)
 
 
+def test_claims_are_tagged_without_a_shuffle(spark, lake):
+    policies = spark.createDataFrame([("P1",), ("P2",)], "policy_id string")
+    odd = [("X", key, *CLAIMS[0][2:]) for key in (None, "", "P1 ", "p1", "P404", "P404")]
+    claims = spark.createDataFrame(CLAIMS + odd, RAW)
+    unknown = lake.stage("unknown", unknown_policies(claims, policies)).read()
+    tagged = tag_with_unknown(claims, PARAMS.as_of, unknown)
+    expected = tag_with_orphans(claims, PARAMS.as_of, policies)
+    assert bag(tagged.select(*expected.columns).collect()) == bag(expected.collect())
+    assert "hashpartitioning" not in tagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_failed_gate_publishes_nothing(spark, lake):
     policies = spark.createDataFrame([("P9",)], "policy_id string")
     good = land(spark, lake, CLAIMS[:1], "first")
