@@ -6,10 +6,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.gates import GateFailed
-from strata.operators.validation import tag_with_orphans, tag_with_unknown, unknown_policies
-from strata.plans.claims import run_claims_job
+from strata.operators.key_filter import mark_possible
+from strata.operators.validation import split_quarantine, tag_first_match, tag_with_orphans, tag_with_unknown, unknown_policies
+from strata.plans.claims import run_claims_job, split_orphans
 from strata.plans.policies import load_staged_batches
 from strata.plans.runlog import failed_runs, run_log_summary
 from strata.session import RunParams
@@ -76,6 +78,37 @@ def test_claims_are_tagged_without_a_shuffle(spark, lake):
     assert "hashpartitioning" not in tagged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_clean_claims_are_not_shuffled_however_many_policies_are_unknown(spark, lake):
+    policies = spark.range(2000).selectExpr("concat('P', id) AS policy_id")
+    # Made-up claims: two for each of 2,000 policies, one for each of 1,000 unknown ones, and odd ids.
+    ids = [*(f"P{i}" for i in range(2000)), *(f"P{i}" for i in range(3000)), None, "", "P1 ", "p1"]
+    claims = spark.createDataFrame([*CLAIMS, *((f"C{n}", key, *CLAIMS[0][2:]) for n, key in enumerate(ids))], RAW)
+    tagged = lake.stage("tagged", tag_first_match(claims, PARAMS.as_of)).read()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean, quarantine = split_orphans(lake, tagged, policies, PARAMS)
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    expected_clean, expected_quarantine = split_quarantine(claims, PARAMS.as_of, PARAMS.run_ts, policies)
+    assert bag(clean.select(*expected_clean.columns).collect()) == bag(expected_clean.collect())
+    assert bag(quarantine.collect()) == bag(expected_quarantine.collect())
+    assert lake.read("claims_checked").count() < 1500
+
+
+def test_possible_keys_hold_every_key_and_few_others(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("CAST(id AS string) AS k").unionByName(spark.createDataFrame([(None,)], "k string"))
+    keys = rows.where("k >= '0'")
+    marked = mark_possible(rows, "k", keys, "possible")
+    counts = {r.known: (r.n, r.marked) for r in marked.groupBy(F.expr("coalesce(k >= '0', false)").alias("known")).agg(
+        F.count("*").alias("n"), F.count_if("possible").alias("marked")).collect()}
+    assert counts[True] == (20_000, 20_000)
+    assert counts[False][0] == 20_001 and counts[False][1] < 1200
+    assert mark_possible(rows, "k", keys.where("false"), "possible").where("possible").count() == 0
+
+
 def test_failed_gate_publishes_nothing(spark, lake):
     policies = spark.createDataFrame([("P9",)], "policy_id string")
     good = land(spark, lake, CLAIMS[:1], "first")
