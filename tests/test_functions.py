@@ -39,6 +39,8 @@ def test_strict_parsers(spark):
     assert one(spark, parse_date_ymd("v"), "2024-02-29") == dt.date(2024, 2, 29)
     for bad in ("2023-02-29", "2024-2-29", "2024/02/29", "12024-01-01"):
         assert one(spark, parse_date_ymd("v"), bad) is None
+    for bad in (" 2024-02-29", "2024-02-29 ", "2024-02-29\n", "2024-02-29\r", "2024-02-00"):
+        assert one(spark, parse_date_ymd("v"), bad) is None
     assert one(spark, parse_timestamp_ymd_hms("v"), "2024-01-01 23:59:59") == dt.datetime(2024, 1, 1, 23, 59, 59)
     assert one(spark, parse_timestamp_ymd_hms("v"), "2024-01-01T23:59:59") is None
 
